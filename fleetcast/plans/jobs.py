@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetcast.operators import evaluation, scoring
 from fleetcast.operators import features as feat
 from fleetcast.operators import machine_log as ml
-from fleetcast.plans.runtime import materialize
+from fleetcast.plans.runtime import materialize, scratch_path
+from fleetcast.sources import models
 from fleetcast.sources.tables import RawTables
 
 
@@ -114,3 +116,84 @@ def label_balance(spark: SparkSession, folder: str) -> DataFrame:
 def training_table(spark: SparkSession, folder: str) -> DataFrame:
     """The training set, written once below the shared folder for reuse."""
     return materialize(build_training_set(spark, folder), "training_set")
+
+
+# Models and scoring ----------------------------------------------------------------
+
+def _nodes(spark: SparkSession, folder: str) -> DataFrame:
+    return models.load_model_nodes(spark, f"{folder}/model_nodes.parquet")
+
+
+def _scored(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.score_training_set(training_table(spark, folder), _nodes(spark, folder))
+
+
+def load_model_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored node table; a missing store gives no models."""
+    return _nodes(spark, folder)
+
+
+def save_machine_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the node table into a fresh store partitioned by machine; read it back."""
+    store = scratch_path(spark, "model_store")
+    models.save_machine_models(_nodes(spark, folder), store)
+    return models.load_model_nodes(spark, store)
+
+
+def score_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure probability and class of every training row under its machine's model."""
+    return _scored(spark, folder)
+
+
+def evaluate_machine_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts and rates per modelled machine over its training rows."""
+    return evaluation.evaluate(_scored(spark, folder))
+
+
+def classification_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact accuracy interval, no-information test, kappa and McNemar per machine."""
+    counts = evaluation.confusion_counts(_scored(spark, folder))
+    return evaluation.classification_stats(counts)
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Gain, cover and split-count shares of each feature per stored model."""
+    return evaluation.feature_importance(_nodes(spark, folder))
+
+
+def failure_recall_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored rows with a coming failure and whether the model caught it."""
+    return evaluation.failure_recall_rows(_scored(spark, folder))
+
+
+def error_by_tree_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Training-row error of each stored model as its trees are added one by one."""
+    return evaluation.error_by_tree_count(training_table(spark, folder), _nodes(spark, folder))
+
+
+def model_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Machines with readings against stored models."""
+    return evaluation.model_coverage_audit(known_machine_telemetry(spark, folder),
+                                           _nodes(spark, folder))
+
+
+def fleet_latest_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest failure probability of every modelled machine."""
+    series = materialize(machine_series(spark, folder), "series")
+    scored = scoring.score_training_set(materialize(feat.training_set(series), "training_set"),
+                                        _nodes(spark, folder))
+    return evaluation.fleet_latest_risk(scored, series)
+
+
+def riskiest_machines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten machines most at risk now."""
+    return evaluation.riskiest_machines(fleet_latest_risk(spark, folder), 10)
+
+
+def failure_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How early the stored model warned of each recorded failure."""
+    series = materialize(machine_series(spark, folder), "series")
+    nodes = _nodes(spark, folder)
+    scored = scoring.score_training_set(materialize(feat.training_set(series), "training_set"),
+                                        nodes)
+    return evaluation.failure_lead_time(series, scored, nodes)
