@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetcast.operators import evaluation, scoring
+from fleetcast.operators import evaluation, scoring, topic
 from fleetcast.operators import features as feat
 from fleetcast.operators import machine_log as ml
 from fleetcast.plans.runtime import materialize, scratch_path
-from fleetcast.sources import models
+from fleetcast.sources import messages, models, series_csv
 from fleetcast.sources.tables import RawTables
 
 
@@ -197,3 +197,76 @@ def failure_lead_time(spark: SparkSession, folder: str) -> DataFrame:
     scored = scoring.score_training_set(materialize(feat.training_set(series), "training_set"),
                                         nodes)
     return evaluation.failure_lead_time(series, scored, nodes)
+
+
+# Sensor topic ----------------------------------------------------------------------
+
+def _topic(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/sensor_messages.parquet")
+
+
+def decode_sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid JSON sensor message as a typed record with its topic position."""
+    return messages.decode(_topic(spark, folder))
+
+
+def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message that is not a valid record, set aside with its position."""
+    return messages.quarantine(_topic(spark, folder))
+
+
+def normalize_instants(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed instants with epoch milliseconds and canonical ISO-8601 text."""
+    return messages.normalize_instants(decode_sensor_messages(spark, folder))
+
+
+def latest_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest valid record per machine."""
+    return topic.latest_record(decode_sensor_messages(spark, folder))
+
+
+def last_n_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 36 newest records per machine."""
+    return topic.last_n_readings(decode_sensor_messages(spark, folder), 36)
+
+
+def ready_machines(spark: SparkSession, folder: str) -> DataFrame:
+    """Machines with at least 36 distinct instants."""
+    return topic.ready_machines(decode_sensor_messages(spark, folder))
+
+
+def sensor_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest reading and rolling statistics of each ready machine."""
+    return topic.sensor_snapshot(decode_sensor_messages(spark, folder))
+
+
+def feature_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The sensor snapshot rounded to two decimals."""
+    return topic.feature_summary(sensor_snapshot(spark, folder))
+
+
+def stream_drop_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted, dropped and emitted records per machine under the live scorer's rule."""
+    return topic.drop_report(decode_sensor_messages(spark, folder))
+
+
+# Series files ----------------------------------------------------------------------
+
+def export_machine_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every machine's numbered series as CSV folders; return what they hold."""
+    path = scratch_path(spark, "series_csv")
+    series_csv.export_series(machine_series(spark, folder), path)
+    return series_csv.load_series(spark, path)
+
+
+def load_machine_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the series, then read the CSV folders back with the declared schema."""
+    path = scratch_path(spark, "series_csv")
+    series_csv.export_series(machine_series(spark, folder), path)
+    return series_csv.load_series(spark, path)
+
+
+def replay_series_as_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported series as keyed JSON sensor messages, one per complete reading."""
+    msgs, _ = messages.series_to_messages(export_machine_series(spark, folder))
+    return msgs
