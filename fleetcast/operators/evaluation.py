@@ -279,3 +279,17 @@ def failure_lead_time(series: DataFrame, scored: DataFrame, nodes: DataFrame,
     out = out.where(F.col("_home") & (F.col("failed") == 1))
     return out.select("machineid", F.col("tick").alias("failure_tick"), "first_alarm_tick",
                       (F.col("tick") - F.col("first_alarm_tick")).alias("lead"))
+
+
+def prediction_differences(batch_scored: DataFrame, stream_out: DataFrame) -> DataFrame:
+    """Batch and streaming predictions of the same readings, matched on machine name
+    and tick, with their difference."""
+    batch = batch_scored.where(F.col("prediction").isNotNull()).select(
+        "machineid", "tick", scoring.machine_name(F.col("machineid")).alias("_name"),
+        F.col("prediction").alias("batch_prediction"))
+    stream = stream_out.where(F.col("prediction").isNotNull()).select(
+        F.col("machine").alias("_name"), "tick", F.col("prediction").alias("stream_prediction"))
+    joined = batch.join(stream, ["_name", "tick"])
+    return joined.select("machineid", "tick", "batch_prediction", "stream_prediction",
+                         (F.col("stream_prediction") - F.col("batch_prediction"))
+                         .alias("difference"))

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from fleetcast import schemas
 from fleetcast.operators.series import BLOCK_ROWS, block_carry, number_rows, with_blocks
-from fleetcast.plans.runtime import small_side
 
 SERIES_ORDER = ["datetime", "volt", "rotate", "pressure", "vibration"]
 
@@ -57,6 +56,63 @@ def _counter(mode: str, f: str, tick: Column, w: Window) -> Column:
     raise ValueError(f"unknown counter rule {mode!r}")
 
 
+def _chunk(windows: Sequence[int]) -> int:
+    return min(windows)
+
+
+def _with_chunk_moments(df: DataFrame, sensors: Sequence[str], windows: Sequence[int],
+                        w: Window) -> DataFrame:
+    """Per sensor: running null count, and the sum and sample variance of the last
+    ``c`` rows (``c`` = the shortest window), the building blocks of every window."""
+    if not windows:
+        return df
+    c = _chunk(windows)
+    frame = w.rowsBetween(1 - c, 0)
+    cols = {}
+    for s in sensors:
+        cols[f"_{s}__nulls"] = F.sum(F.col(s).isNull().cast("long")).over(
+            w.rowsBetween(Window.unboundedPreceding, 0))
+        cols[f"_{s}__sum"] = F.sum(s).over(frame)
+        cols[f"_{s}__var"] = F.var_samp(s).over(frame)
+    return df.withColumns(cols)
+
+
+def _window_moments(s: str, n: int, windows: Sequence[int], w: Window,
+                    tick: Column) -> tuple[Column, Column]:
+    """Mean and sample deviation of sensor ``s`` over the last ``n`` rows.
+
+    A window of ``k`` chunks of ``c`` rows combines the chunks' sums and variances:
+    the sum is the chunks' sum (oldest first) and the sum of squared deviations is the
+    within-chunk part plus ``c * (chunk mean - mean)^2`` per chunk. Windows that are
+    not a multiple of ``c`` use a direct frame. Null when fewer than ``n`` rows exist
+    or any of the ``n`` readings is null.
+    """
+    c = _chunk(windows)
+    nulls = F.col(f"_{s}__nulls")
+    full = (tick >= n) & (nulls - F.coalesce(F.lag(nulls, n).over(w), F.lit(0)) == 0)
+    if n % c:
+        frame = w.rowsBetween(1 - n, 0)
+        return (F.when(full, F.avg(s).over(frame)), F.when(full, F.stddev_samp(s).over(frame)))
+    k = n // c
+    sums = [F.lag(f"_{s}__sum", j * c).over(w) if j else F.col(f"_{s}__sum")
+            for j in reversed(range(k))]
+    vars_ = [F.lag(f"_{s}__var", j * c).over(w) if j else F.col(f"_{s}__var")
+             for j in reversed(range(k))]
+    total = sums[0]
+    for x in sums[1:]:
+        total = total + x
+    mean = total / F.lit(float(n))
+    if k == 1:
+        return F.when(full, mean), F.when(full, F.sqrt(vars_[0]))
+    ss = vars_[0] * F.lit(float(c - 1))
+    for v in vars_[1:]:
+        ss = ss + v * F.lit(float(c - 1))
+    for x in sums:
+        d = x / F.lit(float(c)) - mean
+        ss = ss + F.lit(float(c)) * d * d
+    return F.when(full, mean), F.when(full, F.sqrt(ss / F.lit(float(n - 1))))
+
+
 def series_features(series: DataFrame, *, key: str = "machineid", tick: str = "tick",
                     sensors: Sequence[str] = schemas.SENSORS,
                     windows: Sequence[int] = schemas.WINDOWS,
@@ -85,23 +141,26 @@ def series_features(series: DataFrame, *, key: str = "machineid", tick: str = "t
     if counters is not None:
         carry = block_carry(df, key, tick, counter_flags, block_rows, back, ahead,
                             second_last=(counters == "training"))
-        blocks = blocks.join(small_side(carry), [key, "_block"], "left")
+        blocks = blocks.join(carry, [key, "_block"], "left")
     w = Window.partitionBy(key, "_block").orderBy(tick)
     t = F.col(tick)
+    blocks = _with_chunk_moments(blocks, sensors, windows, w)
     new_cols = {}
     for n in windows:
-        frame = w.rowsBetween(1 - n, 0)
-        for s in sensors:
-            full = F.count(F.col(s)).over(frame) == n
-            new_cols[f"{s}_mean{n}"] = F.when(full, F.avg(s).over(frame))
         for s in sensors:
-            full = F.count(F.col(s)).over(frame) == n
-            new_cols[f"{s}_std{n}"] = F.when(full, F.stddev_samp(s).over(frame))
+            new_cols[f"{s}_mean{n}"], new_cols[f"{s}_std{n}"] = _window_moments(s, n, windows, w, t)
+    new_cols = {c: new_cols[c] for n in windows for kind in ("mean", "std")
+                for c in [f"{s}_{kind}{n}" for s in sensors]}
     if counters is not None:
         for f in counter_flags:
             new_cols[f"{f}_since"] = _counter(counters, f, t, w).cast("long")
     if lookahead is not None:
-        new_cols["label"] = F.max("any_failure").over(w.rowsBetween(0, lookahead)).cast("int")
+        # The next failure at or after each row, as a running minimum in descending
+        # tick order (constant work per row; the halo holds the next L rows).
+        later = Window.partitionBy(key, "_block").orderBy(F.col(tick).desc()).rowsBetween(
+            Window.unboundedPreceding, 0)
+        next_failure = F.min(F.when(F.col("any_failure") == 1, t)).over(later)
+        new_cols["label"] = F.coalesce((next_failure - t <= lookahead).cast("int"), F.lit(0))
     out = blocks.withColumns(new_cols).where(F.col("_home"))
     drop = [c for c in out.columns if c.startswith("_") or "__" in c]
     return out.drop(*drop)

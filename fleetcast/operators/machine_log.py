@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast import schemas
-from fleetcast.plans.runtime import small_side
+from fleetcast.plans.runtime import materialize, small_side, small_table
 
 # Category values that raise a flag, per event log: (log, flag prefix, values 1..4).
 FAILURE_CATEGORIES = ["comp1", "comp2", "comp3", "comp4"]
@@ -54,8 +54,8 @@ def known_machine_telemetry(telemetry: DataFrame, machines: DataFrame) -> DataFr
 
     The roster is de-duplicated to its ids and broadcast when its size allows.
     """
-    ids = machines.select("machineid").distinct()
-    return telemetry.join(small_side(ids), "machineid", "left_semi").select(
+    ids = small_table(machines.select("machineid").distinct())
+    return telemetry.join(ids, "machineid", "left_semi").select(
         *schemas.TELEMETRY.fieldNames())
 
 
@@ -79,13 +79,54 @@ def build_machine_log(telemetry: DataFrame, machines: DataFrame, errors: DataFra
 def store_machine_log(log: DataFrame, path: str) -> None:
     """Store the log laid out for lookup by machine and time, only if absent.
 
-    Range partitioning on ``(machineid, datetime)`` gives files with narrow min/max
-    statistics on both columns, so a lookup of one machine and period reads few row
-    groups; a hot machine spans several files. An existing table is left unchanged.
+    One folder per machine (``machineid=<id>``) so a lookup or a refresh touches only
+    that machine; rows are range-partitioned on ``(machineid, datetime)`` and sorted,
+    so a long series is written by several tasks as files with narrow time ranges.
+    An existing table is left unchanged.
     """
     (log.repartitionByRange("machineid", "datetime")
         .sortWithinPartitions("machineid", "datetime")
-        .write.mode("ignore").parquet(path))
+        .write.mode("ignore").partitionBy("machineid").parquet(path))
+
+
+def read_machine_log(spark, path: str) -> DataFrame:
+    """A stored machine log with its declared column order and types."""
+    return spark.read.schema(schemas.MACHINE_LOG).parquet(path).select(
+        *schemas.MACHINE_LOG.fieldNames())
+
+
+def _digest(log: DataFrame) -> DataFrame:
+    """Per machine: row count and two order-independent 64-bit row-hash sums."""
+    cols = [F.col(c) for c in schemas.MACHINE_LOG.fieldNames()]
+    return log.groupBy("machineid").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("_h1"),
+        F.sum(F.hash(*cols).cast("long")).alias("_h2"))
+
+
+def refresh_machine_log(current: DataFrame, path: str) -> DataFrame:
+    """Bring a stored log up to date with ``current`` (the log built from today's raw
+    tables), rewriting only the machines whose rows changed.
+
+    Changed machines are found by comparing per-machine digests of the stored and the
+    rebuilt rows; their folders are replaced with dynamic partition overwrite, every
+    other machine's files stay untouched. Returns the ids of the machines rewritten; a
+    repeated refresh with no new input rewrites nothing.
+    """
+    spark = current.sparkSession
+    stored = read_machine_log(spark, path)
+    old, new = _digest(stored), _digest(current)
+    same = (new["_n"].eqNullSafe(old["_n"]) & new["_h1"].eqNullSafe(old["_h1"])
+            & new["_h2"].eqNullSafe(old["_h2"]))
+    changed = materialize(new.join(old, "machineid", "full").where(~same).select("machineid"),
+                          "changed_machines")
+    if changed.limit(1).count() > 0:
+        (current.join(small_side(changed), "machineid", "left_semi")
+         .repartitionByRange("machineid", "datetime")
+         .sortWithinPartitions("machineid", "datetime")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("machineid").parquet(path))
+    return changed
 
 
 def _flag_sql() -> tuple[str, str]:

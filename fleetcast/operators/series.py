@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcast.plans.runtime import materialize, small_side
+from fleetcast.plans.runtime import materialize, small_table
 
 BLOCK_ROWS = 1 << 20
 
@@ -48,8 +48,8 @@ def number_rows(df: DataFrame, key: str, order: Sequence[str | Column],
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    runs = materialize(runs.select("_part", key, "_first", "_before"), "runs")
-    numbered = ranged.join(small_side(runs), ["_part", key])
+    runs = small_table(runs.select("_part", key, "_first", "_before"))
+    numbered = ranged.join(runs, ["_part", key])
     return numbered.withColumn(
         tick, (F.col("_row") - F.col("_first") + 1 + F.col("_before")).cast("long")
     ).drop("_part", "_row", "_first", "_before")
@@ -105,7 +105,7 @@ def block_carry(df: DataFrame, key: str, tick: str, flags: Sequence[str],
     # Second-to-last event of each block: the greatest event tick below its maximum.
     second = (df.select(F.col(key), block_of(t, block_rows).alias("_block"), t.alias("_t"),
                         *[F.col(f) for f in flags])
-              .join(small_side(per_block), [key, "_block"])
+              .join(small_table(per_block), [key, "_block"])
               .groupBy(key, "_block")
               .agg(*[F.max(F.when((F.col(f) == 1) & (F.col("_t") < F.col(f"{f}__max")),
                                   F.col("_t"))).alias(f"{f}__max2") for f in flags]))
@@ -127,10 +127,9 @@ def _carry_columns(blocks: DataFrame, key: str, flags: Sequence[str], second_las
                                              if c.endswith("__max") or c.endswith("__max2")],
                            *out)
     if not second_last:
-        return materialize(blocks.select(
+        return small_table(blocks.select(
             key, "_block",
-            *[F.col(f"{f}__{s}") for f in flags for s in ("carry", "count", "last")]),
-            "block_carry")
+            *[F.col(f"{f}__{s}") for f in flags for s in ("carry", "count", "last")]))
     # Second-to-last event of the machine: in the block of the last event, that
     # block's second maximum; elsewhere each block's maximum.
     prev = []
@@ -141,4 +140,4 @@ def _carry_columns(blocks: DataFrame, key: str, flags: Sequence[str], second_las
     blocks = blocks.select(key, "_block",
                            *[F.col(f"{f}__{s}") for f in flags for s in ("carry", "count", "last")],
                            *prev)
-    return materialize(blocks, "block_carry")
+    return small_table(blocks)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetcast.operators import evaluation, scoring, topic
+from fleetcast.operators import audits, evaluation, scoring, topic, training
 from fleetcast.operators import features as feat
 from fleetcast.operators import machine_log as ml
 from fleetcast.plans.runtime import materialize, scratch_path
@@ -270,3 +270,75 @@ def replay_series_as_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Exported series as keyed JSON sensor messages, one per complete reading."""
     msgs, _ = messages.series_to_messages(export_machine_series(spark, folder))
     return msgs
+
+
+# Training --------------------------------------------------------------------------
+
+def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """80/20 train/test split of each machine's rows, stratified by label, seed 275."""
+    return training.stratified_split(training_table(spark, folder))
+
+
+def _train_rows(spark: SparkSession, folder: str):
+    table = training_table(spark, folder)
+    split = materialize(training.stratified_split(table), "split")
+    return table, split, training.training_rows(table, split, True)
+
+
+def train_machine_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit one model per machine on its training split; store and read back the nodes."""
+    _, _, train = _train_rows(spark, folder)
+    store = scratch_path(spark, "model_store")
+    models.save_machine_models(training.train_machine_models(train), store)
+    return models.load_model_nodes(spark, store)
+
+
+def train_fleet_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit one pooled model on the training split of every machine; store and read back."""
+    _, _, train = _train_rows(spark, folder)
+    store = scratch_path(spark, "fleet_model")
+    models.save_machine_models(training.train_fleet_model(train), store)
+    return models.load_model_nodes(spark, store)
+
+
+def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine: confusion counts and error of its freshly trained model on the
+    held-out test rows."""
+    table, split, train = _train_rows(spark, folder)
+    nodes = materialize(training.train_machine_models(train), "trained_nodes")
+    test = training.training_rows(table, split, False)
+    counts = evaluation.confusion_counts(scoring.score_training_set(test, nodes))
+    return counts.select("machineid", "n", "tp", "fp", "tn", "fn",
+                         (counts["fp"] + counts["fn"]).cast("double").alias("errors"),
+                         ).selectExpr("machineid", "n", "tp", "fp", "tn", "fn",
+                                      "try_divide(errors, n) AS error_rate")
+
+
+def training_error_by_round(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine and boosting round: error on its own training rows while fitting."""
+    _, _, train = _train_rows(spark, folder)
+    train = materialize(train, "train_rows")
+    nodes = materialize(training.train_machine_models(train), "trained_nodes")
+    return evaluation.error_by_tree_count(train, nodes).withColumnRenamed("trees", "round")
+
+
+# Audits and upkeep -----------------------------------------------------------------
+
+def build_machine_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the machine log below the shared folder (only if absent) and read it back."""
+    path = scratch_path(spark, "machine_log")
+    ml.store_machine_log(machine_log(spark, folder), path)
+    return ml.read_machine_log(spark, path)
+
+
+def lost_event_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event row that sets no flag in the machine log, with the reason."""
+    r = _raw(spark, folder)
+    return audits.lost_event_audit(r.telemetry(), r.machines(), r.errors(), r.maint(),
+                                   r.failures())
+
+
+def telemetry_quality_by_machine(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeats, conflicts, nulls, time span and roster membership per machine."""
+    r = _raw(spark, folder)
+    return audits.telemetry_quality(r.telemetry(), r.machines())

@@ -14,6 +14,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -68,6 +69,23 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return df
 
 
+def small_table(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute a small derived table once and return it ready to join: cached and
+    broadcast when it holds at most ``max_rows`` rows, otherwise written below the
+    shared folder (so it is never recomputed) for a shuffle join.
+
+    The cache only saves recomputation; a lost block is rebuilt from the lineage.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    log.info("side of %s rows is too large to broadcast", n)
+    written = materialize(cached, "side")
+    cached.unpersist()
+    return written
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme, for checks on the local file system."""
     if path.startswith("file:"):
