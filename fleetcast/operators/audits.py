@@ -69,3 +69,42 @@ def telemetry_quality(telemetry: DataFrame, machines: DataFrame) -> DataFrame:
         F.col("conflicting_times").cast("long"), F.col("null_readings").cast("long"),
         "first_datetime", "last_datetime",
         F.coalesce(F.col("_known"), F.lit(False)).alias("known"))
+
+
+def _sql():
+    def side(table, column, values, source):
+        listed = ", ".join(f"'{v}'" for v in values)
+        return (f"SELECT '{source}' AS source, machineid, datetime, {column} AS category, "
+                f"coalesce({column} IN ({listed}), false) AS valid FROM {table}")
+    events = " UNION ALL ".join([
+        side("errors", "errorid", ERROR_CATEGORIES, "errors"),
+        side("maint", "comp", SERVICE_CATEGORIES, "maint"),
+        side("failures", "failure", FAILURE_CATEGORIES, "failures")])
+    lost = f"""
+WITH e AS ({events}),
+g AS (SELECT source, machineid, datetime, category, count(*) AS events, bool_or(valid) AS valid
+      FROM e GROUP BY ALL),
+r AS (SELECT *, CASE WHEN NOT valid THEN 'category'
+                     WHEN machineid NOT IN (SELECT machineid FROM machines) THEN 'unknown_machine'
+                     WHEN NOT EXISTS (SELECT 1 FROM telemetry t WHERE t.machineid = g.machineid
+                                      AND t.datetime = g.datetime) THEN 'no_reading' END AS reason
+      FROM g)
+SELECT source, machineid, datetime, category, reason, events FROM r WHERE reason IS NOT NULL"""
+    nulls = " + ".join(f"({s} IS NULL)::BIGINT" for s in schemas.SENSORS)
+    quality = f"""
+WITH x AS (SELECT machineid, datetime, volt, rotate, pressure, vibration, count(*) AS c,
+                  any_value({nulls}) AS nulls
+           FROM telemetry GROUP BY ALL),
+t AS (SELECT machineid, datetime, sum(c) AS rows, count(*) AS distinct_rows,
+             sum(c * nulls) AS null_cells FROM x GROUP BY machineid, datetime)
+SELECT machineid, sum(rows)::BIGINT AS rows, sum(distinct_rows)::BIGINT AS distinct_rows,
+       (sum(rows) - sum(distinct_rows))::BIGINT AS repeated_rows,
+       count(CASE WHEN distinct_rows >= 2 THEN 1 END) AS conflicting_times,
+       sum(null_cells)::BIGINT AS null_readings, min(datetime) AS first_datetime,
+       max(datetime) AS last_datetime,
+       machineid IN (SELECT machineid FROM machines) AS known
+FROM t GROUP BY machineid"""
+    return lost, quality
+
+
+LOST_EVENT_AUDIT_SQL, TELEMETRY_QUALITY_SQL = _sql()

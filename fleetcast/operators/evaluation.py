@@ -293,3 +293,81 @@ def prediction_differences(batch_scored: DataFrame, stream_out: DataFrame) -> Da
     return joined.select("machineid", "tick", "batch_prediction", "stream_prediction",
                          (F.col("stream_prediction") - F.col("batch_prediction"))
                          .alias("difference"))
+
+
+def _sql():
+    from fleetcast.operators.features import MACHINE_SERIES_SQL
+    from fleetcast.operators.machine_log import KNOWN_MACHINE_TELEMETRY_SQL
+    score = scoring.SCORE_TRAINING_SET_SQL
+    counts = f"""
+SELECT machineid,
+       count(*) AS n,
+       count(CASE WHEN predicted = 1 AND label = 1 THEN 1 END) AS tp,
+       count(CASE WHEN predicted = 1 AND label <> 1 THEN 1 END) AS fp,
+       count(CASE WHEN predicted <> 1 AND label <> 1 THEN 1 END) AS tn,
+       count(CASE WHEN predicted <> 1 AND label = 1 THEN 1 END) AS fn
+FROM ({score}) WHERE prediction IS NOT NULL GROUP BY machineid"""
+    evaluate = f"""
+WITH c AS ({counts})
+SELECT machineid, n, tp, fp, tn, fn,
+       CASE WHEN n > 0 THEN (fp + fn) / n END AS error_rate,
+       CASE WHEN n > 0 THEN 1 - (fp + fn) / n END AS accuracy,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS sensitivity,
+       CASE WHEN tn + fp > 0 THEN tn / (tn + fp) END AS specificity,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS ppv,
+       CASE WHEN tn + fn > 0 THEN tn / (tn + fn) END AS npv,
+       CASE WHEN n > 0 THEN (tp + fn) / n END AS prevalence,
+       CASE WHEN n > 0 THEN tp / n END AS detection_rate,
+       CASE WHEN n > 0 THEN (tp + fp) / n END AS detection_prevalence,
+       CASE WHEN tp + fn > 0 AND tn + fp > 0 THEN (tp / (tp + fn) + tn / (tn + fp)) / 2 END
+         AS balanced_accuracy
+FROM c"""
+    names = ", ".join(f"'{c}'" for c in schemas.FEATURES)
+    importance = f"""
+WITH per AS (SELECT machine, feature, sum(gain) AS g, sum(cover) AS c, count(*) AS k
+             FROM model_nodes WHERE feature IS NOT NULL GROUP BY machine, feature)
+SELECT machine, feature, [{names}][feature + 1] AS feature_name,
+       g / sum(g) OVER (PARTITION BY machine) AS gain,
+       c / sum(c) OVER (PARTITION BY machine) AS cover,
+       k / sum(k) OVER (PARTITION BY machine) AS frequency,
+       row_number() OVER (PARTITION BY machine ORDER BY g DESC, feature ASC)::INT AS rank
+FROM per"""
+    recall = f"""
+SELECT machineid, tick, label AS truth, predicted FROM ({score})
+WHERE label = 1 AND prediction IS NOT NULL"""
+    coverage = f"""
+WITH r AS (SELECT 'Machine' || CAST(machineid AS VARCHAR) AS machine, count(*) AS readings
+           FROM ({KNOWN_MACHINE_TELEMETRY_SQL}) GROUP BY machineid),
+     m AS (SELECT machine, count(DISTINCT tree) AS trees FROM model_nodes GROUP BY machine)
+SELECT coalesce(r.machine, m.machine) AS machine, r.machine IS NOT NULL AS has_readings,
+       m.machine IS NOT NULL AS has_model, coalesce(m.trees, 0) AS trees,
+       coalesce(r.readings, 0) AS readings
+FROM r FULL JOIN m ON r.machine = m.machine"""
+    latest = f"""
+WITH s AS ({score}),
+l AS (SELECT machineid, max(tick) AS tick FROM s WHERE prediction IS NOT NULL GROUP BY machineid),
+series AS ({MACHINE_SERIES_SQL.replace("SELECT machineid, tick,", "SELECT machineid, tick, datetime,", 1)})
+SELECT l.machineid, l.tick, series.datetime, s.prediction, s.predicted
+FROM l JOIN s ON s.machineid = l.machineid AND s.tick = l.tick
+JOIN series ON series.machineid = l.machineid AND series.tick = l.tick"""
+    riskiest = f"""
+SELECT machineid, row_number() OVER (ORDER BY prediction DESC, machineid ASC)::INT AS rank,
+       tick, prediction
+FROM ({latest}) QUALIFY rank <= 10"""
+    lead = f"""
+WITH s AS ({score}),
+series AS ({MACHINE_SERIES_SQL}),
+f AS (SELECT machineid, tick AS failure_tick FROM series
+      WHERE greatest(failure1, failure2, failure3, failure4) = 1
+        AND 'Machine' || CAST(machineid AS VARCHAR) IN (SELECT machine FROM model_nodes)),
+a AS (SELECT f.machineid, f.failure_tick, min(s.tick) AS first_alarm_tick
+      FROM f LEFT JOIN s ON s.machineid = f.machineid AND s.predicted = 1
+       AND s.tick BETWEEN f.failure_tick - {schemas.LOOKAHEAD} AND f.failure_tick
+      GROUP BY f.machineid, f.failure_tick)
+SELECT machineid, failure_tick, first_alarm_tick, failure_tick - first_alarm_tick AS lead FROM a"""
+    return counts, evaluate, importance, recall, coverage, latest, riskiest, lead
+
+
+(CONFUSION_COUNTS_SQL, EVALUATE_MACHINE_MODELS_SQL, FEATURE_IMPORTANCE_SQL,
+ FAILURE_RECALL_ROWS_SQL, MODEL_COVERAGE_AUDIT_SQL, FLEET_LATEST_RISK_SQL,
+ RISKIEST_MACHINES_SQL, FAILURE_LEAD_TIME_SQL) = _sql()

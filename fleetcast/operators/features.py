@@ -233,36 +233,128 @@ def label_balance(training: DataFrame) -> DataFrame:
         ((F.col("positives") == 0) | (F.col("positives") == F.col("rows"))).alias("single_class"))
 
 
-def _training_set_sql() -> str:
+def _series_sql() -> str:
     from fleetcast.operators.machine_log import MACHINE_LOG_SQL
     order = ", ".join(f"{c} ASC NULLS FIRST" for c in SERIES_ORDER)
+    return (f"log AS ({MACHINE_LOG_SQL}),\n"
+            f"series AS (SELECT *, row_number() OVER (PARTITION BY machineid ORDER BY {order})"
+            f" AS tick FROM log)")
+
+
+def _stats_sql(windows=schemas.WINDOWS) -> tuple[list[str], str]:
     stats = []
-    for n in schemas.WINDOWS:
+    for n in windows:
         for kind, fn in (("mean", "avg"), ("std", "stddev_samp")):
             for s in schemas.SENSORS:
                 stats.append(f"CASE WHEN count({s}) OVER w{n} = {n} THEN {fn}({s}) OVER w{n} END "
                              f"AS {s}_{kind}{n}")
+    specs = ", ".join(
+        f"w{n} AS (PARTITION BY machineid ORDER BY tick ROWS BETWEEN {n - 1} PRECEDING "
+        f"AND CURRENT ROW)" for n in windows)
+    return stats, specs
+
+
+_UPTO = ("upto AS (PARTITION BY machineid ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING "
+         "AND CURRENT ROW)")
+_AHEAD = (f"ahead AS (PARTITION BY machineid ORDER BY tick ROWS BETWEEN CURRENT ROW "
+          f"AND {schemas.LOOKAHEAD} FOLLOWING)")
+
+
+def _training_set_sql() -> str:
+    stats, specs = _stats_sql()
     counters = [f"coalesce(tick - max(CASE WHEN {f} = 1 THEN tick END) OVER upto + 1, tick) "
                 f"AS {f}_since" for f in schemas.COUNTER_FLAGS]
-    windows = ", ".join(
-        f"w{n} AS (PARTITION BY machineid ORDER BY tick ROWS BETWEEN {n - 1} PRECEDING "
-        f"AND CURRENT ROW)" for n in schemas.WINDOWS)
     return f"""
-WITH log AS ({MACHINE_LOG_SQL}),
-series AS (SELECT *, row_number() OVER (PARTITION BY machineid ORDER BY {order}) AS tick FROM log),
+WITH {_series_sql()},
 feats AS (
   SELECT machineid, tick, {", ".join(schemas.SENSORS)}, {", ".join(stats)}, {", ".join(counters)},
          max(greatest(failure1, failure2, failure3, failure4)) OVER ahead AS label
   FROM series
-  WINDOW {windows},
-         upto AS (PARTITION BY machineid ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING
-                  AND CURRENT ROW),
-         ahead AS (PARTITION BY machineid ORDER BY tick ROWS BETWEEN CURRENT ROW
-                   AND {schemas.LOOKAHEAD} FOLLOWING))
+  WINDOW {specs}, {_UPTO}, {_AHEAD})
 SELECT machineid, tick, {", ".join(schemas.FEATURES)}, label::INT AS label
 FROM feats WHERE tick >= {schemas.WARMUP}
 """
 
 
+def _rolling_sensor_stats_sql() -> str:
+    cells = []
+    for s in schemas.SENSORS:
+        for n in schemas.WINDOWS:
+            cells.append(
+                f"SELECT machineid, tick, '{s}' AS sensor, {n}::INT AS window, "
+                f"CASE WHEN count({s}) OVER w{n} = {n} THEN avg({s}) OVER w{n} END AS mean, "
+                f"CASE WHEN count({s}) OVER w{n} = {n} THEN stddev_samp({s}) OVER w{n} END AS std "
+                f"FROM series WINDOW w{n} AS (PARTITION BY machineid ORDER BY tick "
+                f"ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)")
+    return f"WITH {_series_sql()}\n" + "\nUNION ALL\n".join(cells)
+
+
+def _failure_labels_sql() -> str:
+    return f"""
+WITH {_series_sql()}
+SELECT machineid, tick, greatest(failure1, failure2, failure3, failure4)::INT AS any_failure,
+       max(greatest(failure1, failure2, failure3, failure4)) OVER ahead::INT AS label
+FROM series WINDOW {_AHEAD}
+"""
+
+
+def _time_since_serving_sql() -> str:
+    w = schemas.WARMUP
+    counters = [f"coalesce(tick - max(CASE WHEN {f} = 1 AND tick > {w} THEN tick END) OVER upto"
+                f" + 1, tick) AS {f}_since" for f in schemas.COUNTER_FLAGS]
+    return f"""
+WITH {_series_sql()},
+c AS (SELECT machineid, tick, {", ".join(counters)} FROM series WINDOW {_UPTO})
+SELECT * FROM c WHERE tick >= {w}
+"""
+
+
+def _time_since_training_sql() -> str:
+    parts = []
+    for f in schemas.COUNTER_FLAGS:
+        parts.append(f"""
+    CASE WHEN count(CASE WHEN {f} = 1 THEN 1 END) OVER whole = 0 THEN tick
+         WHEN count(CASE WHEN {f} = 1 THEN 1 END) OVER whole = 1 THEN
+              CASE WHEN tick <= max(CASE WHEN {f} = 1 THEN tick END) OVER whole THEN tick ELSE 0 END
+         ELSE tick - coalesce(max(CASE WHEN {f} = 1 AND tick < max_{f} THEN tick END) OVER before, 0)
+    END AS {f}_since""")
+    maxes = ", ".join(f"max(CASE WHEN {f} = 1 THEN tick END) OVER (PARTITION BY machineid) "
+                      f"AS max_{f}" for f in schemas.COUNTER_FLAGS)
+    return f"""
+WITH {_series_sql()},
+s2 AS (SELECT *, {maxes} FROM series)
+SELECT machineid, tick, {",".join(parts)}
+FROM s2
+WINDOW whole AS (PARTITION BY machineid),
+       before AS (PARTITION BY machineid ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING
+                  AND 1 PRECEDING)
+"""
+
+
 # Reference SQL (DuckDB, over the raw tables): the training set.
 TRAINING_SET_SQL = _training_set_sql()
+# Reference SQL: rolling statistics in long form.
+ROLLING_SENSOR_STATS_SQL = _rolling_sensor_stats_sql()
+# Reference SQL: look-ahead failure labels of every reading.
+FAILURE_LABELS_SQL = _failure_labels_sql()
+# Reference SQL: counters under the live scorer's rule from the warm-up tick.
+TIME_SINCE_SERVING_SQL = _time_since_serving_sql()
+# Reference SQL: counters under the historical training-time rule.
+TIME_SINCE_TRAINING_SQL = _time_since_training_sql()
+# Reference SQL: class balance of the training rows.
+LABEL_BALANCE_SQL = f"""
+WITH t AS ({TRAINING_SET_SQL})
+SELECT machineid, count(*) AS rows, count(CASE WHEN label = 1 THEN 1 END) AS positives,
+       count(CASE WHEN label = 1 THEN 1 END) / count(*) AS positive_share,
+       count(CASE WHEN {" AND ".join(f"{c} IS NOT NULL" for c in schemas.FEATURES)} THEN 1 END)
+         AS complete_rows,
+       (count(CASE WHEN label = 1 THEN 1 END) = 0
+        OR count(CASE WHEN label = 1 THEN 1 END) = count(*)) AS single_class
+FROM t GROUP BY machineid
+"""
+# Reference SQL: every machine's series as exported (tick order within a machine).
+MACHINE_SERIES_SQL = f"""
+WITH {_series_sql()}
+SELECT machineid, tick, {", ".join(schemas.SENSORS)}, {", ".join(schemas.SERIES_FLAGS)}
+FROM series
+"""

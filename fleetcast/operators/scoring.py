@@ -69,8 +69,11 @@ def _leaf_of(features: Column, t: Column) -> Column:
 
 
 def leaf_values(features: Column, trees: Column) -> Column:
-    """Per tree, in tree order, the leaf value that ``features`` reach."""
-    return F.transform(trees, lambda t: t["nodes"][_leaf_of(features, t)]["leaf_value"])
+    """Per tree, in tree order, the leaf value that ``features`` reach. A node without
+    a split feature ends the descent; a reached node without a leaf value (a damaged
+    model) contributes 0."""
+    return F.transform(trees, lambda t: F.coalesce(
+        t["nodes"][_leaf_of(features, t)]["leaf_value"], F.lit(0.0)))
 
 
 def probability(features: Column, trees: Column) -> Column:
@@ -103,3 +106,37 @@ def score_training_set(training: DataFrame, nodes: DataFrame,
     scored = rows.select("machineid", "tick", "label",
                          probability(feature_array(), F.col("trees")).alias("prediction"))
     return scored.withColumn("predicted", classify(F.col("prediction"), threshold))
+
+
+def _score_sql() -> str:
+    from fleetcast.operators.features import TRAINING_SET_SQL
+    x = ", ".join(f"CAST(CAST({c} AS FLOAT) AS DOUBLE)" for c in schemas.FEATURES)
+    return f"""
+WITH RECURSIVE t AS ({TRAINING_SET_SQL}),
+f AS (SELECT machineid, tick, label, [{x}] AS x, 'Machine' || CAST(machineid AS VARCHAR) AS m
+      FROM t),
+walk AS (
+  SELECT f.machineid, f.tick, n.machine, n.tree, n.node, n.feature, n.threshold, n.left_id,
+         n.right_id, n.leaf_value, f.x
+  FROM f JOIN model_nodes n ON n.machine = f.m AND n.node = 0
+  UNION ALL
+  SELECT w.machineid, w.tick, c.machine, c.tree, c.node, c.feature, c.threshold, c.left_id,
+         c.right_id, c.leaf_value, w.x
+  FROM walk w JOIN model_nodes c ON c.machine = w.machine AND c.tree = w.tree
+   AND c.node = CASE WHEN w.x[w.feature + 1] <= w.threshold THEN w.left_id ELSE w.right_id END
+  WHERE w.feature IS NOT NULL),
+s AS (SELECT machineid, tick, sum(leaf_value) AS s FROM walk WHERE feature IS NULL
+      GROUP BY machineid, tick),
+p AS (SELECT f.machineid, f.tick, f.label,
+             CASE WHEN s.s IS NULL OR len(list_filter(f.x, lambda v: v IS NULL)) > 0 THEN NULL
+                  ELSE 1 / (1 + exp(-s.s)) END AS prediction
+      FROM f LEFT JOIN s ON f.machineid = s.machineid AND f.tick = s.tick)
+SELECT machineid, tick, label, prediction,
+       CASE WHEN prediction IS NULL THEN NULL ELSE (prediction > 0.5)::INT END AS predicted
+FROM p
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables and model_nodes): every training row scored
+# by walking its machine's trees with a recursive query.
+SCORE_TRAINING_SET_SQL = _score_sql()

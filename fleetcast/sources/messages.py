@@ -167,3 +167,43 @@ def series_to_messages(series: DataFrame, start: str = "2026-01-01T00:00:00Z",
     messages = rec.select(F.col("machine").alias("key"), "tick",
                           record_json(with_prediction=False).alias("value"))
     return messages, series.where(~complete)
+
+
+def _decode_sql() -> str:
+    numbers = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+    checks = [
+        "json_type(j, '$.machine') = 'VARCHAR'",
+        "json_type(j, '$.instant') = 'VARCHAR'",
+        "regexp_full_match(json_extract_string(j, '$.instant'), "
+        "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?Z')",
+        "TRY_CAST(json_extract_string(j, '$.instant') AS TIMESTAMPTZ) IS NOT NULL",
+        "json_type(j, '$.tick') IN ('BIGINT', 'UBIGINT')",
+        *[f"json_type(j, '$.{s}') IN {numbers}" for s in schemas.RECORD_SENSORS],
+        *[f"json_type(j, '$.{f}') = 'BOOLEAN'" for f in FLAGS],
+        f"coalesce(json_type(j, '$.prediction'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')",
+    ]
+    fields = ", ".join(
+        [f"CAST(json_extract(j, '$.{s}') AS DOUBLE) AS {s}" for s in schemas.RECORD_SENSORS]
+        + [f"CAST(json_extract(j, '$.{f}') AS BOOLEAN) AS {f}" for f in FLAGS])
+    return f"""
+WITH t AS (SELECT *, CASE WHEN value IS NOT NULL AND json_valid(value)
+                           AND json_type(value) = 'OBJECT' THEN value END AS j
+           FROM sensor_messages),
+v AS (SELECT *, j IS NOT NULL AND {" AND ".join(checks)} AS valid FROM t)
+SELECT kafka_partition, kafka_offset, published_at, key,
+       json_extract_string(j, '$.machine') AS machine,
+       CAST(json_extract_string(j, '$.instant') AS TIMESTAMPTZ) AS instant,
+       CAST(json_extract(j, '$.tick') AS BIGINT) AS tick, {fields},
+       CAST(json_extract(j, '$.prediction') AS DOUBLE) AS prediction
+FROM v WHERE coalesce(valid, false)
+"""
+
+
+# Reference SQL (DuckDB, over sensor_messages): valid messages decoded.
+DECODE_SENSOR_MESSAGES_SQL = _decode_sql()
+# Reference SQL: messages that are not valid records.
+QUARANTINE_BAD_MESSAGES_SQL = f"""
+SELECT kafka_partition, kafka_offset, key, value FROM sensor_messages
+WHERE (kafka_partition, kafka_offset) NOT IN (
+  SELECT (kafka_partition, kafka_offset) FROM ({DECODE_SENSOR_MESSAGES_SQL}))
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 import tempfile
@@ -21,6 +23,7 @@ def spark():
                .appName("fleetcast-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.driver.memory", "8g")
@@ -61,12 +64,20 @@ def duck(folder: str):
     return con
 
 
+def _norm(x):
+    if isinstance(x, datetime.datetime) and x.tzinfo is not None:
+        return x.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(x, decimal.Decimal):
+        return float(x)
+    return x
+
+
 def rows_equal(spark_rows, duck_rows, key_len: int, rel: float = 1e-9):
     """Compare two row lists after sorting on the first ``key_len`` columns."""
     def k(r):
         return tuple((x is None, x) for x in r[:key_len])
-    a = sorted([tuple(r) for r in spark_rows], key=k)
-    b = sorted([tuple(r) for r in duck_rows], key=k)
+    a = sorted([tuple(_norm(x) for x in r) for r in spark_rows], key=k)
+    b = sorted([tuple(_norm(x) for x in r) for r in duck_rows], key=k)
     assert len(a) == len(b), (len(a), len(b))
     for ra, rb in zip(a, b):
         assert len(ra) == len(rb)
