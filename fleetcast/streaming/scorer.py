@@ -60,7 +60,8 @@ def stream_features(records: DataFrame) -> DataFrame:
     """Accepted records numbered 36 and up with their 36 features, per machine.
 
     ``records`` are decoded records (a stream or a table). The result has machine,
-    instant, tick, readings, flags and the features in model order.
+    instant, tick, the flags and the features in model order (the first four are the
+    readings).
     """
     inputs = records.select(
         "machine", F.unix_micros("instant").alias("_us"),
@@ -69,8 +70,7 @@ def stream_features(records: DataFrame) -> DataFrame:
     out = inputs.groupBy("machine").applyInPandasWithState(
         st.score_state, st.OUTPUT, st.STATE, "append", GroupStateTimeout.NoTimeout)
     return out.select("machine", F.timestamp_micros("_us").alias("instant"), "tick",
-                      *schemas.RECORD_SENSORS, *schemas.ERROR_FLAGS, *schemas.SERVICE_FLAGS,
-                      *schemas.FEATURES)
+                      *schemas.ERROR_FLAGS, *schemas.SERVICE_FLAGS, *schemas.FEATURES)
 
 
 def predict(features: DataFrame, nodes: DataFrame) -> DataFrame:
