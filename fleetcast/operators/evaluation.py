@@ -203,10 +203,12 @@ def error_by_tree_count(training: DataFrame, nodes: DataFrame,
     complete = ~F.exists(feats, lambda x: x.isNull())
     rows = rows.where(F.col("trees").isNotNull() & complete)
     leaves = scoring.leaf_values(feats, F.col("trees"))
-    # Running sums of the leaf values give the score after each added tree.
-    running = F.transform(
-        leaves, lambda v, i: F.aggregate(F.slice(leaves, 1, i + 1),
-                                         F.lit(0.0).cast("double"), lambda a, x: a + x))
+    # Running sums of the leaf values give the score after each added tree; one pass
+    # over the leaves, so every tree is descended once per row.
+    running = F.aggregate(
+        leaves, F.array().cast("array<double>"),
+        lambda acc, v: F.concat(acc, F.array(
+            F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0)) + v)))
     per_row = rows.select("machineid", "label",
                           F.posexplode(running).alias("r", "s"))
     wrong = ((F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("s"))) > threshold).cast("int")

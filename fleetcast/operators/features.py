@@ -155,12 +155,12 @@ def series_features(series: DataFrame, *, key: str = "machineid", tick: str = "t
         for f in counter_flags:
             new_cols[f"{f}_since"] = _counter(counters, f, t, w).cast("long")
     if lookahead is not None:
-        # The next failure at or after each row, as a running minimum in descending
-        # tick order (constant work per row; the halo holds the next L rows).
-        later = Window.partitionBy(key, "_block").orderBy(F.col(tick).desc()).rowsBetween(
-            Window.unboundedPreceding, 0)
-        next_failure = F.min(F.when(F.col("any_failure") == 1, t)).over(later)
-        new_cols["label"] = F.coalesce((next_failure - t <= lookahead).cast("int"), F.lit(0))
+        # A failure lies in t..t+L exactly when the latest failure up to row t+L is at
+        # or after t. The frame only grows, so each row costs constant work, and it
+        # shares the sort of the other windows; the halo holds the next L rows.
+        upto_ahead = w.rowsBetween(Window.unboundedPreceding, lookahead)
+        latest = F.max(F.when(F.col("any_failure") == 1, t)).over(upto_ahead)
+        new_cols["label"] = F.coalesce((latest >= t).cast("int"), F.lit(0))
     out = blocks.withColumns(new_cols).where(F.col("_home"))
     drop = [c for c in out.columns if c.startswith("_") or "__" in c]
     return out.drop(*drop)

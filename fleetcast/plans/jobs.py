@@ -125,7 +125,10 @@ def _nodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.score_training_set(training_table(spark, folder), _nodes(spark, folder))
+    """Scored training rows, written once: the reports read the probability several
+    times, and the tree descent is the costly part."""
+    return materialize(scoring.score_training_set(training_table(spark, folder),
+                                                  _nodes(spark, folder)), "scored")
 
 
 def load_model_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +145,7 @@ def save_machine_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """Failure probability and class of every training row under its machine's model."""
-    return _scored(spark, folder)
+    return scoring.score_training_set(training_table(spark, folder), _nodes(spark, folder))
 
 
 def evaluate_machine_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,8 +183,8 @@ def model_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
 def fleet_latest_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Latest failure probability of every modelled machine."""
     series = materialize(machine_series(spark, folder), "series")
-    scored = scoring.score_training_set(materialize(feat.training_set(series), "training_set"),
-                                        _nodes(spark, folder))
+    scored = materialize(scoring.score_training_set(
+        materialize(feat.training_set(series), "training_set"), _nodes(spark, folder)), "scored")
     return evaluation.fleet_latest_risk(scored, series)
 
 
@@ -194,8 +197,8 @@ def failure_lead_time(spark: SparkSession, folder: str) -> DataFrame:
     """How early the stored model warned of each recorded failure."""
     series = materialize(machine_series(spark, folder), "series")
     nodes = _nodes(spark, folder)
-    scored = scoring.score_training_set(materialize(feat.training_set(series), "training_set"),
-                                        nodes)
+    scored = materialize(scoring.score_training_set(
+        materialize(feat.training_set(series), "training_set"), nodes), "scored")
     return evaluation.failure_lead_time(series, scored, nodes)
 
 
@@ -307,7 +310,8 @@ def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     table, split, train = _train_rows(spark, folder)
     nodes = materialize(training.train_machine_models(train), "trained_nodes")
     test = training.training_rows(table, split, False)
-    counts = evaluation.confusion_counts(scoring.score_training_set(test, nodes))
+    counts = evaluation.confusion_counts(
+        materialize(scoring.score_training_set(test, nodes), "scored_test"))
     return counts.select("machineid", "n", "tp", "fp", "tn", "fn",
                          (counts["fp"] + counts["fn"]).cast("double").alias("errors"),
                          ).selectExpr("machineid", "n", "tp", "fp", "tn", "fn",
