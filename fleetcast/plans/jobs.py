@@ -346,3 +346,51 @@ def telemetry_quality_by_machine(spark: SparkSession, folder: str) -> DataFrame:
     """Repeats, conflicts, nulls, time span and roster membership per machine."""
     r = _raw(spark, folder)
     return audits.telemetry_quality(r.telemetry(), r.machines())
+
+
+# Single operators over the whole tables ---------------------------------------------
+
+def series_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every machine's numbered series in the export layout (no files written)."""
+    return machine_series(spark, folder).select(
+        "machineid", "tick", *feat.schemas.SENSORS, *feat.schemas.SERIES_FLAGS)
+
+
+def series_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete reading of every series as a typed sensor record."""
+    records, _ = messages.series_to_records(series_rows(spark, folder))
+    return records
+
+
+def any_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether any component fails on each reading."""
+    return feat.failure_labels(machine_series(spark, folder)).select(
+        "machineid", "tick", "any_failure")
+
+
+def rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing 12, 24 and 36-row means of each sensor."""
+    return rolling_sensor_stats(spark, folder).drop("std")
+
+
+def rolling_std(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing 12, 24 and 36-row sample deviations of each sensor."""
+    return rolling_sensor_stats(spark, folder).drop("mean")
+
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2 x 2 counts of each modelled machine's classifications."""
+    return evaluation.confusion_counts(_scored(spark, folder))
+
+
+def error_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of misclassified training rows per modelled machine."""
+    return evaluation.evaluate(_scored(spark, folder)).select("machineid", "n", "error_rate")
+
+
+def attach_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each training row with its machine's model, if any (number of trees)."""
+    rows = scoring.attach_models(training_table(spark, folder).select("machineid", "tick"),
+                                 scoring.machine_name(scoring.F.col("machineid")),
+                                 _nodes(spark, folder))
+    return rows.select("machineid", "tick", scoring.F.size("trees").alias("model_trees"))

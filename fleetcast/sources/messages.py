@@ -146,27 +146,36 @@ def encode(records: DataFrame) -> DataFrame:
                           record_json().alias("value"))
 
 
-def series_to_messages(series: DataFrame, start: str = "2026-01-01T00:00:00Z",
-                       step_seconds: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Replay an exported machine series as sensor messages.
-
-    One message per reading without a null value: key = ``Machine<id>``, instant =
-    start + step x tick. Rows with a null reading are returned separately.
-    """
-    readings = [F.col(s) for s in schemas.SENSORS]
+def series_to_records(series: DataFrame, start: str = "2026-01-01T00:00:00Z",
+                      step_seconds: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Typed sensor records from an exported machine series: machine name
+    ``Machine<id>``, instant = start + step x tick, readings, and flags true exactly
+    when they are 1; failure flags are dropped. Rows with a null reading are returned
+    separately."""
     complete = F.lit(True)
-    for r in readings:
-        complete = complete & r.isNotNull()
+    for s in schemas.SENSORS:
+        complete = complete & F.col(s).isNotNull()
     name = F.concat(F.lit(schemas.MACHINE_PREFIX), F.col("machineid").cast("string"))
     start_us = F.unix_micros(F.lit(start).cast("timestamp"))
     instant = F.timestamp_micros(start_us + F.col("tick") * step_seconds * 1_000_000)
-    rec = series.where(complete).select(
+    records = series.where(complete).select(
         name.alias("machine"), instant.alias("instant"), "tick",
         *[F.col(s) for s in schemas.RECORD_SENSORS],
         *[(F.col(f) == 1).alias(f) for f in FLAGS])
-    messages = rec.select(F.col("machine").alias("key"), "tick",
-                          record_json(with_prediction=False).alias("value"))
-    return messages, series.where(~complete)
+    return records, series.where(~complete)
+
+
+def series_to_messages(series: DataFrame, start: str = "2026-01-01T00:00:00Z",
+                       step_seconds: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Replay an exported machine series as sensor messages.
+
+    One message per reading without a null value: key = ``Machine<id>``, instant =
+    start + step x tick. Rows with a null reading are returned separately.
+    """
+    records, rejected = series_to_records(series, start, step_seconds)
+    messages = records.select(F.col("machine").alias("key"), "tick",
+                              record_json(with_prediction=False).alias("value"))
+    return messages, rejected
 
 
 def _decode_sql() -> str:
