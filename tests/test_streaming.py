@@ -155,3 +155,53 @@ def test_sliding_window_counts_match_brute_force(spark, sf001):
     got = {(m, w.replace(tzinfo=None) if w.tzinfo else w): v for (m, w), v in got.items()}
     assert got == want
     assert os.environ.get("TZ", "UTC") in ("UTC", "Etc/UTC", "")
+
+
+def test_window_features_and_kept_rows_match_brute_force(spark, sf001):
+    from fleetcast.plans import stream_jobs
+    feats = {(r["machine"], r["window_start"]): r
+             for r in stream_jobs.stream_window_features(spark, sf001).collect()}
+    records = messages.decode(spark.read.parquet(f"{sf001}/sensor_messages.parquet")).collect()
+    by_window = {}
+    for r in records:
+        us = int(r["instant"].replace(tzinfo=datetime.timezone.utc).timestamp() * 1_000_000)
+        last = us - us % 4_000_000
+        for start in range(last, us - 200_000_000, -4_000_000):
+            w = datetime.datetime.fromtimestamp(start / 1e6, datetime.timezone.utc).replace(
+                tzinfo=None)
+            by_window.setdefault((r["machine"], w), []).append((us, r))
+    expected = {}
+    for key, recs in by_window.items():
+        if len({us // 1000 for us, _ in recs}) < 36:
+            continue
+        order = sorted(recs, key=lambda x: (x[0], x[1]["published_at"], x[1]["kafka_partition"],
+                                            x[1]["kafka_offset"]))
+        newest = max(recs, key=lambda x: (x[0] // 1000, x[1]["published_at"],
+                                          x[1]["kafka_partition"], x[1]["kafka_offset"]))
+        last12 = [x[1]["volt"] for x in order[-12:]]
+        mean = sum(last12) / 12
+        expected[key] = (newest[1]["tick"], mean,
+                         {f: newest[1][f] for f in schemas.COUNTER_FLAGS})
+    got = {(m, w.replace(tzinfo=None) if w.tzinfo else w): (r["tick"], r["volt_mean12"])
+           for (m, w), r in feats.items()}
+    assert got.keys() == expected.keys()
+    for key, (tick, mean, _) in expected.items():
+        assert got[key][0] == tick
+        assert abs(got[key][1] - mean) < 1e-9
+    kept = stream_jobs.stream_time_since(spark, sf001).collect()
+    rows = sorted(((m, w, r) for (m, w), r in feats.items()), key=lambda x: (x[0], x[1]))
+    want, last, counters = {}, {}, {}
+    for m, w, r in rows:
+        if m in last and r["instant"] <= last[m]:
+            continue
+        last[m] = r["instant"]
+        if m not in counters:
+            counters[m] = [r["tick"]] * 8
+        else:
+            flags = expected[(m, w.replace(tzinfo=None) if w.tzinfo else w)][2]
+            counters[m] = [1 if flags[f] else c + 1
+                           for f, c in zip(schemas.COUNTER_FLAGS, counters[m])]
+        want[(m, w.replace(tzinfo=None) if w.tzinfo else w)] = tuple(counters[m])
+    got_kept = {(r["machine"], r["window_start"].replace(tzinfo=None)):
+                tuple(r[c] for c in schemas.COUNTERS) for r in kept}
+    assert got_kept == want
