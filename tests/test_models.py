@@ -183,3 +183,38 @@ def test_feature_importance_shares_sum_to_one(spark, sf001):
         for c in ("gain", "cover", "frequency"):
             assert sum(r[c] for r in mine) == pytest.approx(1.0)
         assert sorted(r["rank"] for r in mine) == list(range(1, len(mine) + 1))
+
+
+def _majority_error(train_rows, test_rows):
+    """Test error of always predicting each machine's majority training class."""
+    errors = 0
+    for m in {r["machineid"] for r in test_rows}:
+        labels = [r["label"] for r in train_rows if r["machineid"] == m]
+        majority = int(sum(labels) * 2 > len(labels))
+        errors += sum(1 for r in test_rows if r["machineid"] == m and r["label"] != majority)
+    return errors
+
+
+def test_holdout_error_beats_majority(spark, sf001):
+    table = jobs.training_table(spark, sf001)
+    split = training.stratified_split(table)
+    train = training.complete_rows(training.training_rows(table, split, True)).collect()
+    test = training.complete_rows(training.training_rows(table, split, False)).collect()
+    rows = jobs.holdout_evaluation(spark, sf001).collect()
+    assert sum(r["n"] for r in rows) == len(test)
+    assert sum(r["fp"] + r["fn"] for r in rows) < _majority_error(train, test)
+
+
+def test_fleet_model_beats_majority_on_held_out_rows(spark, sf001):
+    table = jobs.training_table(spark, sf001)
+    split = training.stratified_split(table)
+    train = training.training_rows(table, split, True)
+    test = training.complete_rows(training.training_rows(table, split, False))
+    nodes = training.train_fleet_model(train).withColumn("machine", F.lit("pooled"))
+    scored = scoring.attach_models(test, F.lit("pooled"), nodes).select(
+        "label", scoring.probability(scoring.feature_array(), F.col("trees")).alias("p"))
+    rows = scored.collect()
+    errors = sum(1 for r in rows if int(r["p"] > 0.5) != r["label"])
+    train_labels = [r["label"] for r in train.select("label").collect()]
+    majority = int(sum(train_labels) * 2 > len(train_labels))
+    assert errors < sum(1 for r in rows if r["label"] != majority)
