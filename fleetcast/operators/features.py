@@ -113,6 +113,12 @@ def _window_moments(s: str, n: int, windows: Sequence[int], w: Window,
     return F.when(full, mean), F.when(full, F.sqrt(ss / F.lit(float(n - 1))))
 
 
+def _one_block(df: DataFrame, tick: str, block_rows: int, back: int, ahead: int) -> bool:
+    """Whether no machine has more rows than one block (a one-column aggregate)."""
+    longest = df.agg(F.max(tick)).first()[0]
+    return longest is None or longest <= max(block_rows, back + ahead + 1)
+
+
 def series_features(series: DataFrame, *, key: str = "machineid", tick: str = "tick",
                     sensors: Sequence[str] = schemas.SENSORS,
                     windows: Sequence[int] = schemas.WINDOWS,
@@ -139,9 +145,14 @@ def series_features(series: DataFrame, *, key: str = "machineid", tick: str = "t
         df = df.withColumn("any_failure", any_failure(failure_flags))
     blocks = with_blocks(df, tick, back, ahead, block_rows)
     if counters is not None:
-        carry = block_carry(df, key, tick, counter_flags, block_rows, back, ahead,
-                            second_last=(counters == "training"))
-        blocks = blocks.join(carry, [key, "_block"], "left")
+        if counters != "training" and _one_block(df, tick, block_rows, back, ahead):
+            # Every machine fits in one block: nothing to carry between blocks.
+            blocks = blocks.withColumns({f"{f}__carry": F.lit(None).cast("long")
+                                         for f in counter_flags})
+        else:
+            carry = block_carry(df, key, tick, counter_flags, block_rows, back, ahead,
+                                second_last=(counters == "training"))
+            blocks = blocks.join(carry, [key, "_block"], "left")
     w = Window.partitionBy(key, "_block").orderBy(tick)
     t = F.col(tick)
     blocks = _with_chunk_moments(blocks, sensors, windows, w)
