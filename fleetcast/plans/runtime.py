@@ -10,7 +10,6 @@ when Spark runs in local mode.
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -86,22 +85,9 @@ def small_table(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return written
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for checks on the local file system."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def table_path(folder: str, name: str) -> str:
-    return os.path.join(folder, f"{name}.parquet")
