@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetcast.operators import audits, evaluation, scoring, topic, training
+from fleetcast.operators import audits, evaluation, precursors, scoring, topic, training
 from fleetcast.operators import features as feat
 from fleetcast.operators import machine_log as ml
 from fleetcast.plans.runtime import materialize, scratch_path
@@ -394,3 +394,9 @@ def attach_model(spark: SparkSession, folder: str) -> DataFrame:
                                  scoring.machine_name(scoring.F.col("machineid")),
                                  _nodes(spark, folder))
     return rows.select("machineid", "tick", scoring.F.size("trees").alias("model_trees"))
+
+
+def failure_precursors(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean standardised sensor readings in the 48 readings before each component's
+    failures: which sensor warns of which failure."""
+    return precursors.failure_precursors(machine_series(spark, folder))
