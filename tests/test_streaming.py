@@ -205,3 +205,11 @@ def test_window_features_and_kept_rows_match_brute_force(spark, sf001):
     got_kept = {(r["machine"], r["window_start"].replace(tzinfo=None)):
                 tuple(r[c] for c in schemas.COUNTERS) for r in kept}
     assert got_kept == want
+
+
+def test_acceptance_is_the_same_across_blocks(spark, odd):
+    records = messages.decode(spark.read.parquet(f"{odd}/sensor_messages.parquet"))
+    cols = ["kafka_partition", "kafka_offset", "accepted", "number"]
+    one = sorted(topic_ops.acceptance(records).select(*cols).collect())
+    many = sorted(topic_ops.acceptance(records, block_rows=50).select(*cols).collect())
+    assert one == many
