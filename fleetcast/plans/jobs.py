@@ -239,8 +239,9 @@ def ready_machines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest reading and rolling statistics of each ready machine."""
-    return topic.sensor_snapshot(decode_sensor_messages(spark, folder))
+    """Newest reading and rolling statistics of each ready machine. The decoded records
+    feed three aggregations, so the JSON is parsed once and written."""
+    return topic.sensor_snapshot(materialize(decode_sensor_messages(spark, folder), "decoded"))
 
 
 def feature_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,8 +44,11 @@ def _string_field(name: str) -> Column:
 
 def _parsed(topic: DataFrame) -> DataFrame:
     """Topic rows with the parsed payload ``_p`` and a validity flag ``_valid``."""
-    df = topic.withColumn("_p", F.from_json("value", _PAYLOAD)).withColumn(
-        "_pt", F.from_json("value", _PREDICTION_TEXT))
+    # Parse inside a generator: filters on the parsed fields cannot be pushed below it,
+    # so each message is parsed once instead of once per field the checks read.
+    parsed = F.array(F.struct(F.from_json("value", _PAYLOAD).alias("_p"),
+                              F.from_json("value", _PREDICTION_TEXT).alias("_pt")))
+    df = topic.select("*", F.inline(parsed))
     trimmed = F.trim(F.col("value"))
     instant = F.expr("try_cast(_p.instant AS TIMESTAMP)")
     valid = (F.col("value").isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
