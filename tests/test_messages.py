@@ -6,6 +6,8 @@ import datetime
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetcast import schemas
@@ -103,3 +105,19 @@ def test_iso_instants_and_millis(spark):
     assert [r["t"] for r in out] == text
     assert out[0]["ms"] == -1
     assert out[2]["ms"] == 1772359205250
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.integers(min_value=-2_000_000_000_000_000, max_value=4_000_000_000_000_000),
+                min_size=1, max_size=300))
+def test_instant_text_parses_back_to_the_instant(spark, micros):
+    df = spark.createDataFrame([(m,) for m in micros], "us long").select(
+        "us", F.timestamp_micros("us").alias("instant"))
+    out = df.select("us", messages.iso_instant(F.col("instant")).alias("t"),
+                    messages.epoch_millis(F.col("instant")).alias("ms"))
+    back = out.select("us", "t", "ms", F.unix_micros(F.col("t").cast("timestamp")).alias("back"))
+    for r in back.collect():
+        assert r["back"] == r["us"], r["t"]
+        assert r["ms"] == r["us"] // 1000
+        frac = r["t"][19:-1]
+        assert frac == "" or len(frac) in (4, 7)
