@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetcast import schemas
 from fleetcast.plans.runtime import path_exists

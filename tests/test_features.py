@@ -7,7 +7,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetcast import schemas
 from fleetcast.operators import features as feat
