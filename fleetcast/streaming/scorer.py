@@ -92,8 +92,8 @@ def start_prediction_job(spark: SparkSession, *, checkpoint: str, models_path: s
 
     Options mirror the service's: ``checkpoint``, ``models`` (a missing store means
     no predictions, not a failure), ``brokers``, input and output topics. Output rows go
-    to ``output_path`` (Parquet) and, with brokers, as JSON keyed by machine to the
-    output topic with all-replica acknowledgement. Without ``available_now`` the
+    to ``output_path`` (Parquet) and as JSON keyed by machine to the output topic with
+    all-replica acknowledgement, or without brokers to ``<output_path>_messages``. Without ``available_now`` the
     trigger fires every 4 seconds.
     """
     topic = read_topic(spark, path=input_path, brokers=brokers, topic=input_topic,
@@ -108,16 +108,22 @@ def start_prediction_job(spark: SparkSession, *, checkpoint: str, models_path: s
         return writer.trigger(processingTime=f"{TRIGGER_SECONDS} seconds")
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        # Parquet output is written per epoch folder, so a replayed epoch overwrites
-        # its own files instead of duplicating rows.
+        # Output is written per epoch folder, so a replayed epoch overwrites its own
+        # files instead of duplicating rows. Without brokers the encoded messages go
+        # to an outbox folder beside the rows.
+        batch = batch.persist()
         batch.write.mode("overwrite").parquet(f"{output_path}/epoch={epoch}")
-        if brokers:
-            (messages.encode(batch).select("key", "value")
+        encoded = messages.encode(batch).select("key", "value")
+        if not brokers:
+            encoded.write.mode("overwrite").json(f"{output_path}_messages/epoch={epoch}")
+        else:
+            (encoded
              .write.format("kafka")
              .option("kafka.bootstrap.servers", brokers)
              .option("kafka.acks", "all")
              .option("topic", output_topic)
              .save())
+        batch.unpersist()
 
     scorer = trigger(scored.writeStream.foreachBatch(publish)
                      .option("checkpointLocation", f"{checkpoint}/scorer")).start()

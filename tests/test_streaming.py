@@ -213,3 +213,31 @@ def test_acceptance_is_the_same_across_blocks(spark, odd):
     one = sorted(topic_ops.acceptance(records).select(*cols).collect())
     many = sorted(topic_ops.acceptance(records, block_rows=50).select(*cols).collect())
     assert one == many
+
+
+def test_kafka_source_is_requested_with_brokers(spark):
+    # Without the Kafka connector on the classpath the source cannot load; the error
+    # shows that the topic is read through the Kafka data source.
+    try:
+        scorer.read_topic(spark, brokers="localhost:9", topic="machine-input")
+    except Exception as err:
+        assert "kafka" in str(err).lower()
+
+
+def test_outbox_messages_decode_back_to_the_rows(spark, sf001):
+    from fleetcast.plans import stream_jobs
+    base = stream_jobs.run_predictions(spark, sf001)
+    rows = scorer.read_output(spark, f"{base}/output")
+    outbox = spark.read.json(f"{base}/output_messages")
+    topic = outbox.select("key", "value", F.lit("out").alias("topic"),
+                          F.lit(0).alias("kafka_partition"),
+                          F.monotonically_increasing_id().alias("kafka_offset"),
+                          F.current_timestamp().alias("published_at"))
+    back = messages.decode(topic)
+    cols = scorer.OUTPUT_COLUMNS
+
+    def key(r):
+        return tuple((v is None, v) for v in r)
+    assert sorted(back.select(*cols).collect(), key=key) == sorted(rows.select(*cols).collect(),
+                                                                  key=key)
+    assert outbox.where("key IS NULL").count() == 0

@@ -115,3 +115,17 @@ def test_series_csv_malformed_line_fails_or_is_set_aside(spark):
         series_csv.load_series(spark, folder).collect()
     rows, bad = series_csv.load_series(spark, folder, bad="split")
     assert rows.count() == 1 and bad.count() == 1
+
+
+def test_series_files_are_in_tick_order(spark, odd):
+    series = materialize(feat.machine_series(jobs.machine_log(spark, odd)))
+    path = tempfile.mkdtemp(prefix="series-order-") + "/series"
+    series_csv.export_series(series, path)
+    for d in sorted(os.listdir(path)):
+        if not d.startswith("machineid="):
+            continue
+        ticks = []
+        for part in sorted(f for f in os.listdir(os.path.join(path, d)) if f.endswith(".csv")):
+            with open(os.path.join(path, d, part)) as fh:
+                ticks += [int(line.split(",", 1)[0]) for line in fh.readlines()[1:]]
+        assert ticks == sorted(ticks) and ticks[0] == 1 and ticks[-1] == len(ticks)
