@@ -241,3 +241,35 @@ def test_outbox_messages_decode_back_to_the_rows(spark, sf001):
     assert sorted(back.select(*cols).collect(), key=key) == sorted(rows.select(*cols).collect(),
                                                                   key=key)
     assert outbox.where("key IS NULL").count() == 0
+
+
+def test_stream_scores_equal_batch_scores(spark, sf001):
+    from fleetcast.operators import evaluation, scoring
+    series = materialize(_complete_series(spark, sf001).drop("datetime"))
+    machine = f"Machine{series.first()['machineid']}"
+    # A small invented model for the machine under test.
+    nodes = spark.createDataFrame([
+        (machine, 0, 0, 4, 170.0, 1, 2, None, 8.0, 100.0),
+        (machine, 0, 1, None, None, None, None, -1.0, None, 60.0),
+        (machine, 0, 2, 28, 100.5, 3, 4, None, 4.0, 40.0),
+        (machine, 0, 3, None, None, None, None, -0.25, None, 20.0),
+        (machine, 0, 4, None, None, None, None, 1.0, None, 20.0),
+        (machine, 1, 0, 13, 440.0, 1, 2, None, 4.0, 100.0),
+        (machine, 1, 1, None, None, None, None, 0.5, None, 30.0),
+        (machine, 1, 2, None, None, None, None, -0.5, None, 70.0),
+    ], schemas.MODEL_NODES)
+    base = tempfile.mkdtemp(prefix="replay-")
+    nodes.write.parquet(f"{base}/models")
+    n = series.count()
+    _write_in_chunks(_topic_from_series(series), f"{base}/feed", [(0, n // 3), (n // 3, n)])
+    for q in scorer.start_prediction_job(
+            spark, checkpoint=f"{base}/ck", models_path=f"{base}/models",
+            output_path=f"{base}/out", quarantine_path=f"{base}/bad",
+            input_path=f"{base}/feed", available_now=True, max_files_per_trigger=1):
+        q.awaitTermination()
+    stream = scorer.read_output(spark, f"{base}/out")
+    batch = scoring.score_training_set(feat.training_set(series), nodes)
+    diffs = evaluation.prediction_differences(batch, stream).collect()
+    assert len(diffs) == n - 35
+    assert all(r["difference"] == 0 for r in diffs)
+    assert len({r["batch_prediction"] for r in diffs}) > 1
