@@ -56,3 +56,35 @@ def failure_precursors(series: DataFrame, lead: int = LEAD,
         F.count(F.when(F.col("f") == 1, 1)).alias("failures"))
     return lead_up.join(failures, "component").select(
         "component", "sensor", "failures", "readings", "mean_z")
+
+
+def _precursors_sql(lead: int = LEAD) -> str:
+    from fleetcast.operators.features import MACHINE_SERIES_SQL
+    sensors = schemas.SENSORS
+    stats = ", ".join(f"avg({s}) AS m_{s}, stddev_samp({s}) AS s_{s}" for s in sensors)
+    before = ", ".join(
+        f"coalesce(max(CASE WHEN failure{k} = 1 THEN tick END) OVER (PARTITION BY machineid "
+        f"ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING AND {lead} FOLLOWING) > tick, false)"
+        f" AS b{k}" for k in range(1, 5))
+    zs = ", ".join(f"CASE WHEN s_{s} > 0 THEN ({s} - m_{s}) / s_{s} END AS z_{s}" for s in sensors)
+    cells = " UNION ALL ".join(
+        f"SELECT '{c}' AS component, '{s}' AS sensor, CASE WHEN b{k} THEN z_{s} END AS z FROM z"
+        for k, c in enumerate(COMPONENTS, start=1) for s in sensors)
+    fails = " UNION ALL ".join(
+        f"SELECT '{c}' AS component, count(CASE WHEN failure{k} = 1 THEN 1 END) AS failures "
+        f"FROM series" for k, c in enumerate(COMPONENTS, start=1))
+    return f"""
+WITH series AS ({MACHINE_SERIES_SQL}),
+st AS (SELECT machineid, {stats} FROM series GROUP BY machineid),
+f AS (SELECT *, {before} FROM series),
+z AS (SELECT b1, b2, b3, b4, {zs} FROM f JOIN st USING (machineid)),
+c AS ({cells}),
+fl AS ({fails})
+SELECT c.component, c.sensor, fl.failures, count(c.z) AS readings, avg(c.z) AS mean_z
+FROM c JOIN fl ON c.component = fl.component
+GROUP BY c.component, c.sensor, fl.failures
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables): failure precursors.
+FAILURE_PRECURSORS_SQL = _precursors_sql()
