@@ -32,7 +32,7 @@ WORDS = 5
 SIMILARITY_PERCENT = 80
 
 # Most texts, and their bytes, in one block of a family.
-BLOCK_SETS = 4_000
+BLOCK_SETS = 1_000
 BLOCK_TEXT_BYTES = 16 << 20
 
 _SIGN = np.uint64(1 << 63)
