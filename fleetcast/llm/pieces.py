@@ -24,7 +24,7 @@ from fleetcast.llm.common import read_documents, text_blocks
 MODEL_FILE = "piece_bpe_32k.model"
 
 # Chunks that a worker remembers before it starts anew.
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 800_000
 
 SPACE = "▁"
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")

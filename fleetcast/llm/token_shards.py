@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ PLANES = 16
 SHARD_BYTES = 8 << 20
 
 # Words that a worker remembers before it starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 
 SHARD_FIELDS = "n_tokens long, doc_ids binary, lengths binary, planes binary"
 
@@ -123,30 +124,43 @@ class WaveletMatrix:
         return WaveletMatrix(n, np.frombuffer(data, np.uint8).reshape(PLANES, -1))
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that never joins two words parted by a space or line feed,
-    so words are encoded once and remembered."""
+class WordEncoder(dict):
+    """The ids of each word, as 16-bit values, for a tokenizer that lowers the case and never joins words parted by
+    a space or line feed, nor letters and punctuation. A word is encoded when it is first looked up."""
 
     def __init__(self, tokenizer_file: str, remembered: int = REMEMBERED_WORDS):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as 16-bit values."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        words = set().union(*split)
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > self.remembered:
-            self.known.clear()
-            new = list(words)
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for w, e in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[w] = np.array(e.ids, "<u2").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def __missing__(self, word: str) -> bytes:
+        if word[-1:] in (".", ",") and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word.isalpha() and not word.islower():
+            ids = self[word.lower()]
+        else:
+            ids = array("H", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """A text's ids."""
+        if len(self) > self.remembered:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+_ENCODERS: dict[str, WordEncoder] = {}
+
+
+def word_encoder(tokenizer_file: str | None) -> WordEncoder:
+    """This worker's encoder for a tokenizer file; None: the file in ``TOKENIZER_DIR``."""
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    if path not in _ENCODERS:
+        _ENCODERS[path] = WordEncoder(path)
+    return _ENCODERS[path]
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str | None = None,
@@ -164,7 +178,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str | None =
     end = np.array([end_id], "<u2").tobytes()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+        encoder = word_encoder(tokenizer_file)
         doc_ids, texts, held, place = [], [], 0, 0
 
         def shard() -> pa.RecordBatch:
@@ -177,7 +191,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str | None =
         for batch in batches:
             for first, block in text_blocks(batch.column(1)):
                 doc_ids += batch.column(0)[first:first + len(block)].to_pylist()
-                new = [ids + end for ids in encoder.encode(block.to_pylist())]
+                new = [encoder.encode(t) + end for t in block.to_pylist()]
                 texts += new
                 held += sum(map(len, new))
                 if held >= shard_bytes:
