@@ -42,15 +42,20 @@ def bucket_directory(keys: DataFrame, capacity: int = BUCKET_CAPACITY) -> tuple[
     """The directory of an extendible-hash index over ``keys.hash``, and its depth.
 
     The directory has one row per used cell (the hash's leading bits, as many as the
-    directory is deep) with the cell's ``bucket`` and that bucket's own ``bucket_depth``.
+    directory is deep) with the cell's ``bucket`` and that bucket's own ``bucket_depth``. A bucket's
+    number is its leading bits behind a 1.
     A cell belongs to the largest of its enclosing buckets that holds at most ``capacity``
     keys: the state that repeated splitting of overfull buckets ends in. It has at most
     2 ** ``MAX_DEPTH`` rows. No keys give no rows.
     """
-    depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(max(1, keys.count()) / capacity)) + 2))
-    cells = keys.groupBy(cell_of("hash", depth).alias("cell")).agg(F.count("*").alias("n"))
+    depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(max(1, keys.count()) / capacity)) + 1))
+    while True:
+        cells = keys.groupBy(cell_of("hash", depth).alias("cell")).agg(F.count("*").alias("n"))
+        if depth == MAX_DEPTH or cells.filter(F.col("n") > capacity).isEmpty():
+            break
+        depth += 1  # the directory doubles
     enclosing = (cells.withColumn("bucket_depth", F.explode(F.sequence(F.lit(0), F.lit(depth))))
-                 .withColumn("bucket", F.expr(f"shiftright(cell, {depth} - bucket_depth)"))
+                 .withColumn("bucket", F.expr(f"shiftleft(1L, bucket_depth) + shiftright(cell, {depth} - bucket_depth)"))
                  .withColumn("held", F.sum("n").over(Window.partitionBy("bucket_depth", "bucket"))))
     fits = enclosing.filter((F.col("held") <= capacity) | (F.col("bucket_depth") == depth))
     directory = (fits.groupBy("cell")

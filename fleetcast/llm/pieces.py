@@ -82,9 +82,9 @@ class PieceEncoder:
         if len(self.known) + len(new) > self.remembered:
             self.known.clear()
             new = list(chunks)
-        # The library puts a space mark in front of a text. A chunk without one is given to it
-        # after a line feed, and the ids of both are taken off again.
-        spaced = [c[0] == SPACE for c in new]
+        # The library puts a space mark in front of a text, but for an empty one. A chunk without a mark, or
+        # that is only one, is given to it after a line feed, and the ids of both are taken off again.
+        spaced = [c[0] == SPACE and len(c) > 1 for c in new]
         checked = self.library.encode([c[1:] if s else "\n" + c for c, s in zip(new, spaced)], num_threads=1)
         for c, s, ids in zip(new, spaced, checked):
             own, ids = self.merge(c), ids if s else ids[2:]

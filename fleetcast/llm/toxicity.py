@@ -71,7 +71,7 @@ class ToxicityModel:
 
     def __post_init__(self) -> None:
         self.blocks = [slice(i, i + BLOCK) for i in range(0, len(self.vectors), BLOCK)]
-        self.most = np.array([self.vectors[b].max(0) for b in self.blocks], np.float32).reshape(len(self.blocks), -1)
+        self.most = np.array([self.vectors[b].max(0) for b in self.blocks], np.float32).reshape(-1, self.vectors.shape[1])
         self.known: dict[str, tuple[int, ...]] = {}
 
     def vectorize(self, texts: list[str]) -> np.ndarray:
