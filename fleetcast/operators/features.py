@@ -90,7 +90,7 @@ def _window_moments(s: str, n: int, windows: Sequence[int], w: Window,
     c = _chunk(windows)
     nulls = F.col(f"_{s}__nulls")
     full = (tick >= n) & (nulls - F.coalesce(F.lag(nulls, n).over(w), F.lit(0)) == 0)
-    if n % c:
+    if c == 1 or n % c:  # a chunk of one row has no deviation
         frame = w.rowsBetween(1 - n, 0)
         return (F.when(full, F.avg(s).over(frame)), F.when(full, F.stddev_samp(s).over(frame)))
     k = n // c

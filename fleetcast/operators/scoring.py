@@ -103,8 +103,9 @@ def score_training_set(training: DataFrame, nodes: DataFrame,
                        threshold: float = THRESHOLD) -> DataFrame:
     """machineid, tick, label, prediction and predicted class for every training row."""
     rows = attach_models(training, machine_name(F.col("machineid")), nodes)
-    scored = rows.select("machineid", "tick", "label",
-                         probability(feature_array(), F.col("trees")).alias("prediction"))
+    # The transform binds the features once; each step down a tree would build them anew.
+    prediction = F.get(F.transform(F.array(feature_array()), lambda x: probability(x, F.col("trees"))), F.lit(0))
+    scored = rows.select("machineid", "tick", "label", prediction.alias("prediction"))
     return scored.withColumn("predicted", classify(F.col("prediction"), threshold))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.plans.runtime import materialize, small_table
 
-BLOCK_ROWS = 1 << 20
+BLOCK_ROWS = 1 << 16
 
 
 def number_rows(df: DataFrame, key: str, order: Sequence[str | Column],

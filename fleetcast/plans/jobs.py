@@ -311,8 +311,9 @@ def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     table, split, train = _train_rows(spark, folder)
     nodes = materialize(training.train_machine_models(train), "trained_nodes")
     test = training.training_rows(table, split, False)
-    counts = evaluation.confusion_counts(
-        materialize(scoring.score_training_set(test, nodes), "scored_test"))
+    # A row that can't be scored raises no alarm, so it counts as classified 0.
+    scored = scoring.score_training_set(test, nodes).fillna(0, ["predicted"]).fillna(0.0, ["prediction"])
+    counts = evaluation.confusion_counts(materialize(scored, "scored_test"))
     return counts.select("machineid", "n", "tp", "fp", "tn", "fn",
                          (counts["fp"] + counts["fn"]).cast("double").alias("errors"),
                          ).selectExpr("machineid", "n", "tp", "fp", "tn", "fn",

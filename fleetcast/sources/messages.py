@@ -36,24 +36,27 @@ _PAYLOAD = T.StructType(
 _PREDICTION_TEXT = T.StructType([T.StructField("prediction", T.StringType())])
 
 
-def _string_field(name: str) -> Column:
-    """True when the raw value holds ``name`` as a JSON string (not a number, boolean,
-    object or array): the key is followed by an opening quote."""
-    return F.col("value").rlike(rf'"{name}"\s*:\s*"')
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _sole_object(schema: T.StructType) -> Column:
+    """The value parsed as an array around it: anything before or behind one object, a second
+    object too, makes that malformed or longer than one."""
+    objects = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(schema), _STRICT)
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
 def _parsed(topic: DataFrame) -> DataFrame:
     """Topic rows with the parsed payload ``_p`` and a validity flag ``_valid``."""
     # Parse inside a generator: filters on the parsed fields cannot be pushed below it,
     # so each message is parsed once instead of once per field the checks read.
-    parsed = F.array(F.struct(F.from_json("value", _PAYLOAD).alias("_p"),
-                              F.from_json("value", _PREDICTION_TEXT).alias("_pt")))
+    machine = F.try_variant_get(F.try_parse_json("value"), "$.machine", "variant")
+    parsed = F.array(F.struct(_sole_object(_PAYLOAD).alias("_p"),
+                              _sole_object(_PREDICTION_TEXT).alias("_pt"),
+                              F.schema_of_variant(machine).alias("_machine_type")))
     df = topic.select("*", F.inline(parsed))
-    trimmed = F.trim(F.col("value"))
     instant = F.expr("try_cast(_p.instant AS TIMESTAMP)")
-    valid = (F.col("value").isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
-             & _string_field("machine") & _string_field("instant")
-             & F.col("_p.instant").rlike(INSTANT_PATTERN) & instant.isNotNull())
+    valid = ((F.col("_machine_type") == "STRING") & F.col("_p.instant").rlike(INSTANT_PATTERN) & instant.isNotNull())
     for c in REQUIRED:
         valid = valid & F.col(f"_p.{c}").isNotNull()
     bad_prediction = F.col("_pt.prediction").isNotNull() & F.col("_p.prediction").isNull()

@@ -68,12 +68,9 @@ def typed_table(raw: DataFrame, schema: T.StructType, required: list[str],
         is_bad = is_bad | p
     if bad == "fail":
         msg = "row with a missing or unparsable required field: " + ", ".join(required)
-        cols = [
-            F.when(is_bad, F.raise_error(F.lit(msg))).otherwise(v).cast(f.dataType).alias(n)
-            if n == required[0] else v.cast(f.dataType).alias(n)
-            for (n, v), f in zip(typed, schema.fields)
-        ]
-        return raw.select(*cols)
+        # A filter is evaluated whichever columns are read, and lets others pass to the scan.
+        checked = raw.where(F.when(is_bad, F.raise_error(F.lit(msg)).cast("boolean")).otherwise(True))
+        return checked.select(*[v.cast(f.dataType).alias(n) for (n, v), f in zip(typed, schema.fields)])
     if bad == "split":
         flagged = raw.withColumn("_bad", is_bad)
         good = flagged.where(~F.col("_bad")).select(

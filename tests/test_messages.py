@@ -52,6 +52,16 @@ CASES = [
     ("[" + json.dumps(GOOD) + "]", False),
     (None, False),
     ("", False),
+    (json.dumps(GOOD) + json.dumps(GOOD), False),
+    (json.dumps(GOOD) + "," + json.dumps(GOOD), False),
+    (json.dumps(GOOD) + " and more}", False),
+    (_with(volt="NaN"), False),
+    (_with(volt=float("nan")), False),
+    (_with(prediction="NaN"), False),
+    (json.dumps(GOOD).replace('"', "'"), False),
+    (_with(machine=7, extra={"machine": "Machine7"}), False),
+    (json.dumps(GOOD) + "\n", True),
+    ("\t" + json.dumps(GOOD), True),
 ]
 
 

@@ -135,9 +135,12 @@ def test_trained_models_score_through_the_store(spark, sf001):
         assert c["fp"] + c["fn"] <= majority
 
 
-def test_large_machines_use_the_distributed_fit(spark, sf001):
+def test_large_machines_are_fitted_by_the_same_learner_on_bounded_rows(spark, sf001):
     training_set = jobs.training_table(spark, sf001)
-    nodes = training.train_machine_models(training_set, max_task_rows=500).collect()
+    nodes = training.train_machine_models(training_set, max_fit_rows=500).collect()
+    roots = [n for n in nodes if n["tree"] == 0 and n["node"] == 0]
+    rounds = {len({n["tree"] for n in nodes if n["machine"] == r["machine"]}) for r in roots}
+    assert rounds == {training.ROUNDS}
     names = {r["machine"] for r in nodes}
     ids = {f"Machine{r[0]}" for r in training_set.select("machineid").distinct().collect()}
     assert names == ids
@@ -199,7 +202,7 @@ def test_holdout_error_beats_majority(spark, sf001):
     table = jobs.training_table(spark, sf001)
     split = training.stratified_split(table)
     train = training.complete_rows(training.training_rows(table, split, True)).collect()
-    test = training.complete_rows(training.training_rows(table, split, False)).collect()
+    test = training.training_rows(table, split, False).collect()
     rows = jobs.holdout_evaluation(spark, sf001).collect()
     assert sum(r["n"] for r in rows) == len(test)
     assert sum(r["fp"] + r["fn"] for r in rows) < _majority_error(train, test)

@@ -273,3 +273,21 @@ def test_stream_scores_equal_batch_scores(spark, sf001):
     assert len(diffs) == n - 35
     assert all(r["difference"] == 0 for r in diffs)
     assert len({r["batch_prediction"] for r in diffs}) > 1
+
+
+def test_windows_are_the_same_in_one_batch_or_many(spark, tmp_path):
+    """Machines report months apart, the later one first."""
+    flags = ", ".join(f"false {f}" for f in messages.FLAGS)
+    for k, (machine, day) in enumerate([("B", "2026-06-01"), ("B", "2026-06-02"), ("A", "2026-02-01"), ("A", "2026-02-02")]):
+        spark.sql(f"""select '{machine}' machine, timestamp'{day}' + make_interval(0, 0, 0, 0, 0, 0, 5 * id) instant,
+            timestamp'{day}' published_at, 0 kafka_partition, {100 * k} + id kafka_offset, id tick,
+            1D volt, 1D pressure, 1D rotate, 1D vibration, {flags} from range(40)""").coalesce(1).write.parquet(f"{tmp_path}/in/{k}")
+    records = spark.read.parquet(*[f"{tmp_path}/in/{k}" for k in range(4)])
+    want = windows.window_counts(windows.window_records(records)).collect()
+    stream = (spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(f"{tmp_path}/in"))
+    windows.start_window_job(spark, stream, kind="counts", output_path=f"{tmp_path}/out",
+                             checkpoint=f"{tmp_path}/checkpoint").awaitTermination()
+    got = windows.latest_rows(spark, f"{tmp_path}/out", ["machine", "window_start"])
+    assert sorted(got.select("machine", "window_start", "records", "distinct_instants").collect()) == sorted(want)
+    assert {r.machine for r in want} == {"A", "B"}

@@ -129,3 +129,18 @@ def test_series_files_are_in_tick_order(spark, odd):
             with open(os.path.join(path, d, part)) as fh:
                 ticks += [int(line.split(",", 1)[0]) for line in fh.readlines()[1:]]
         assert ticks == sorted(ticks) and ticks[0] == 1 and ticks[-1] == len(ticks)
+
+
+def test_bad_key_fails_the_load_whichever_columns_are_read(spark, tmp_path):
+    rows = "select timestamp_ntz'2026-01-01' datetime, cast(null as bigint) machineid, 1D volt, 1D rotate, 1D pressure, 1D vibration"
+    spark.sql(rows).write.parquet(f"{tmp_path}/t")
+    table = tables.load_telemetry(spark, f"{tmp_path}/t")
+    for read in (table.count, table.select("machineid").collect, table.select("volt").collect):
+        with pytest.raises(Exception, match="required field"):
+            read()
+
+
+def test_time_range_reaches_the_scan(spark, sf001):
+    table = tables.load_telemetry(spark, f"{sf001}/telemetry.parquet")
+    plan = table.where("datetime >= timestamp_ntz'2026-01-02'")._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(datetime" in plan
