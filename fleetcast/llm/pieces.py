@@ -14,8 +14,11 @@ import hashlib
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +29,10 @@ MODEL_FILE = "piece_bpe_32k.model"
 # Chunks that a worker remembers before it starts anew.
 REMEMBERED_CHUNKS = 800_000
 
+# Characters from which a chunk has an agenda of its own.
+LONG_CHUNK = 48
+
+NO_PAIR = 1 << 62
 SPACE = "▁"
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
 
@@ -42,11 +49,67 @@ class PieceEncoder:
         self.scores = {piece: lib.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.remembered = remembered
-        self.known: dict[str, tuple[list[int], str]] = {}
+        self._prepare_pairs()
+        self.decimals = [str(i) for i in range(lib.get_piece_size())]
+        self.known: dict[str, bytes] = {}  # 32-bit ids
         self.differing = 0
 
+    def _prepare_pairs(self) -> None:
+        """Tables for ``merge_all``: each character's id, and for every two pieces that form a third one its
+        id and rank (the best score first). 0 stands for no piece."""
+        ids, pieces = self.ids, self.library.get_piece_size()
+        self.characters = np.zeros(0x110000, np.int64)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = i
+        ranks = {s: r for r, s in enumerate(sorted(set(self.scores.values()), reverse=True))}
+        pairs = sorted((ids[p[:k]] * pieces + ids[p[k:]], i, ranks[self.scores[p]])
+                       for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids)
+        self.pairs, self.merged, self.ranks = np.array([*pairs, (1 << 62, 0, 0)], np.int64).T.copy()
+
+    def merge_all(self, chunks: list[str]) -> list[list[int]]:
+        """The ids of each chunk, by one agenda for all: every step merges the best pair of each chunk.
+        Long chunks and those with characters that are no pieces get an agenda of their own."""
+        sizes = np.array([len(c) for c in chunks])
+        found: list[list[int]] = [[]] * len(chunks)
+        symbols = self.characters[np.frombuffer("".join(chunks).encode("utf-32-le"), np.uint32)]
+        alone = (sizes > LONG_CHUNK) | (np.minimum.reduceat(symbols, sizes.cumsum() - sizes) == 0)
+        for i in np.flatnonzero(alone).tolist():
+            found[i] = self.merge(chunks[i])
+        symbols, sizes, together = symbols[np.repeat(~alone, sizes)], sizes[~alone], np.flatnonzero(~alone).tolist()
+        if not together:
+            return found
+        n, ends = len(symbols), sizes.cumsum()
+        first = starts = ends - sizes
+        symbols = np.append(symbols, 0)  # place n: beyond the ends of all chunks
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after[ends - 1], before[starts] = n, n
+        agenda, into = np.full(n + 1, NO_PAIR), np.zeros(n + 1, np.int64)
+
+        def look(at: np.ndarray) -> None:
+            pair = symbols[at] * self.library.get_piece_size() + symbols[after[at]]
+            k = np.searchsorted(self.pairs, pair)
+            agenda[at] = np.where(self.pairs[k] == pair, self.ranks[k] << 32 | at, NO_PAIR)
+            into[at] = self.merged[k]
+
+        look(np.arange(n))
+        while len(starts):
+            best = np.minimum.reduceat(agenda, starts)
+            starts, at = starts[best < NO_PAIR], best[best < NO_PAIR] & 0xFFFFFFFF
+            gone = after[at]
+            symbols[at], symbols[gone], agenda[gone] = into[at], 0, NO_PAIR
+            after[at] = after[gone]
+            before[after[at]] = at
+            look(at)
+            look(before[at][before[at] < n])
+        left = symbols[:n] != 0
+        ids, ends = symbols[:n][left].tolist(), np.add.reduceat(left, first, dtype=np.int64).cumsum().tolist()
+        for i, a, b in zip(together, [0, *ends], ends):
+            found[i] = ids[a:b]
+        return found
+
     def merge(self, chunk: str) -> list[int]:
-        """The ids of one chunk, by the agenda."""
+        """The ids of one chunk, by an agenda of its own."""
         symbols = list(chunk)
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
@@ -76,29 +139,28 @@ class PieceEncoder:
                 found.extend(self.bytes[b] for b in s.encode())
         return found
 
-    def learn(self, chunks: set[str]) -> None:
+    def learn(self, new: list[str]) -> None:
         """Encode chunks not met before, and check them against the library."""
-        new = [c for c in chunks if c not in self.known]
-        if len(self.known) + len(new) > self.remembered:
-            self.known.clear()
-            new = list(chunks)
+        if not new:
+            return
         # The library puts a space mark in front of a text, but for an empty one. A chunk without a mark, or
         # that is only one, is given to it after a line feed, and the ids of both are taken off again.
         spaced = [c[0] == SPACE and len(c) > 1 for c in new]
         checked = self.library.encode([c[1:] if s else "\n" + c for c, s in zip(new, spaced)], num_threads=1)
-        for c, s, ids in zip(new, spaced, checked):
-            own, ids = self.merge(c), ids if s else ids[2:]
+        for c, s, own, ids in zip(new, spaced, self.merge_all(new), checked):
+            ids = ids if s else ids[2:]
             self.differing += own != ids
-            self.known[c] = ids, " ".join(map(str, ids))
+            self.known[c] = array("i", ids).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], str]]:
         """Each text's ids, and the same in decimal, joined by spaces."""
         split = [_CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        self.learn(set().union(*split))
-        known = self.known
+        if len(self.known) > self.remembered:
+            self.known.clear()
+        self.learn(list(set(filterfalse(self.known.__contains__, chain.from_iterable(split)))))
         for chunks in split:
-            found = [known[c] for c in chunks]
-            yield [i for ids, _ in found for i in ids], " ".join([s for _, s in found])
+            ids = array("i", b"".join(map(self.known.__getitem__, chunks))).tolist()
+            yield ids, " ".join(map(self.decimals.__getitem__, ids))
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
