@@ -10,9 +10,11 @@ each in one step per plane and without unpacking the shard.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,12 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 PLANES = 16
 
+# How the vocabulary marks the last piece of a word.
+WORD_END = "</w>"
+
+# ASCII marks that are encoded apart from the letters before them; an apostrophe may belong to both.
+PUNCTUATION = string.punctuation.replace("'", "")
+
 # Texts that one shard covers, in bytes.
 SHARD_BYTES = 8 << 20
 
@@ -54,7 +62,7 @@ class WaveletMatrix:
         for bit in range(PLANES - 1, -1, -1):
             ones = (ids >> np.uint16(bit) & np.uint16(1)).astype(bool)
             planes.append(np.packbits(ones))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = ids.take(np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)]))
         return WaveletMatrix(len(ids), np.stack(planes))
 
     def _rank(self, plane: int, i: int) -> int:
@@ -112,8 +120,8 @@ class WaveletMatrix:
             ones = np.unpackbits(self.planes[p], count=self.n).view(bool)
             parted, zeros = found, self.n - int(np.count_nonzero(ones))
             found = np.empty(self.n, np.uint16)
-            found[~ones] = parted[:zeros]
-            found[ones] = parted[zeros:] | np.uint16(1 << (PLANES - 1 - p))
+            found[np.flatnonzero(~ones)] = parted[:zeros]
+            found[np.flatnonzero(ones)] = parted[zeros:] | np.uint16(1 << (PLANES - 1 - p))
         return found
 
     def to_bytes(self) -> bytes:
@@ -125,8 +133,8 @@ class WaveletMatrix:
 
 
 class WordEncoder(dict):
-    """The ids of each word, as 16-bit values, for a tokenizer that lowers the case and never joins words parted by
-    a space or line feed, nor letters and punctuation. A word is encoded when it is first looked up."""
+    """The ids of each word, as 16-bit values, for a tokenizer that lowers the case, marks the last id of a word and
+    never joins words parted by a space or line feed, nor letters and punctuation. A word is encoded when it is first met."""
 
     def __init__(self, tokenizer_file: str, remembered: int = REMEMBERED_WORDS):
         super().__init__()
@@ -134,10 +142,13 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.remembered = remembered
+        self.ends_word = np.zeros(1 << PLANES, bool)
+        self.ends_word[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith(WORD_END)]] = True
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
+        letters = word.rstrip(PUNCTUATION)
+        if letters != word and letters.isalpha():
+            ids = self[letters] + self[word[len(letters):]]
         elif word.isascii() and word.isalpha() and not word.islower():
             ids = self[word.lower()]
         else:
@@ -145,11 +156,24 @@ class WordEncoder(dict):
         self[word] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        """A text's ids."""
+    def learn(self, words: set[str]) -> None:
+        """Encode the words of letters among new words as one text, which is twice as fast as one by one."""
+        letters = {w.rstrip(PUNCTUATION) for w in words}
+        new = [w for w in {w.lower() if w.isascii() else w for w in letters if w.isalpha()} if w not in self]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u2")
+        ends = (2 * np.flatnonzero(self.ends_word[ids]) + 2).tolist()
+        if len(ends) == len(new):  # else some letter became a letter and a mark, which part a word
+            data = ids.tobytes()
+            self.update((w, data[i:j]) for w, i, j in zip(new, [0, *ends], ends))
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Each text's ids."""
+        split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self) > self.remembered:
             self.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        self.learn(set(filterfalse(self.__contains__, chain.from_iterable(split))))
+        for words in split:
+            yield b"".join(map(self.__getitem__, words))
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -191,7 +215,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str | None =
         for batch in batches:
             for first, block in text_blocks(batch.column(1)):
                 doc_ids += batch.column(0)[first:first + len(block)].to_pylist()
-                new = [encoder.encode(t) + end for t in block.to_pylist()]
+                new = [ids + end for ids in encoder.encode(block.to_pylist())]
                 texts += new
                 held += sum(map(len, new))
                 if held >= shard_bytes:
