@@ -93,6 +93,27 @@ def test_pieces_equal_the_library(odd_docs, odd_rows):
     assert tool.differing == 0
 
 
+# Words made up for the tests: letters beside marks, apostrophes, letters that are no pieces, long runs, marks that join.
+MADE_UP_WORDS = ["don't", "it's.", "Ends...", "a&&&", "b'", "'s", "c,d", "x'l!", "STRASSE", "straße,", "İzmir", "e\u0301,", "e=\u0338",
+                 "ꙮꙮa", "漢字", "1,000.5", "²x", "<|endoftext|>", "a<|startoftext|>.", "a" * 70, "the" * 40, "", "-", "\t", "\n", "▁"]
+
+
+def test_chunks_with_one_agenda_for_all_equal_their_own():
+    tool = pieces.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    chunks = [pieces.SPACE + w for w in MADE_UP_WORDS]
+    assert tool.merge_all(chunks) == [tool.merge(c) for c in chunks]
+    assert tool.merge_all(chunks[:1]) == [tool.merge(chunks[0])]
+
+
+def test_made_up_words_encode_as_in_the_library():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_shards.TOKENIZER_FILE)
+    text, own = " ".join(MADE_UP_WORDS), token_shards.WordEncoder(path)
+    for t in [text, text.upper(), *MADE_UP_WORDS]:
+        ids = np.frombuffer(next(own.encode([t])), "<u2").tolist()
+        assert ids == Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, t
+
+
 def test_token_shards_round_trip(spark, odd_docs, odd_rows, tmp_path):
     from tokenizers import Tokenizer
     tool = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_shards.TOKENIZER_FILE))
