@@ -9,6 +9,7 @@ costs no more than any other. The only Python is the scalar tail probabilities o
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -283,9 +284,12 @@ def failure_lead_time(series: DataFrame, scored: DataFrame, nodes: DataFrame,
                       (F.col("tick") - F.col("first_alarm_tick")).alias("lead"))
 
 
-def prediction_differences(batch_scored: DataFrame, stream_out: DataFrame) -> DataFrame:
+def prediction_differences(batch_scored: DataFrame, stream_out: DataFrame,
+                           ticks: Iterable[int] | None = None) -> DataFrame:
     """Batch and streaming predictions of the same readings, matched on machine name
-    and tick, with their difference."""
+    and tick, with their difference; at the given ticks only, if any are given."""
+    if ticks is not None:
+        batch_scored = batch_scored.where(F.col("tick").isin([int(t) for t in ticks]))
     batch = batch_scored.where(F.col("prediction").isNotNull()).select(
         "machineid", "tick", scoring.machine_name(F.col("machineid")).alias("_name"),
         F.col("prediction").alias("batch_prediction"))

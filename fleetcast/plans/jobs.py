@@ -8,6 +8,8 @@ the entry points a scheduler calls; the operators they compose live in
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetcast.operators import audits, evaluation, precursors, scoring, topic, training
@@ -256,10 +258,11 @@ def stream_drop_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # Series files ----------------------------------------------------------------------
 
-def export_machine_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every machine's numbered series as CSV folders; return what they hold."""
+def export_machine_series(spark: SparkSession, folder: str,
+                          machine_ids: Iterable[int] | None = None) -> DataFrame:
+    """Write the chosen machines' (default: all) numbered series as CSV folders; return what they hold."""
     path = scratch_path(spark, "series_csv")
-    series_csv.export_series(machine_series(spark, folder), path)
+    series_csv.export_series(series_csv.select_machines(machine_series(spark, folder), machine_ids), path)
     return series_csv.load_series(spark, path)
 
 
@@ -352,9 +355,9 @@ def telemetry_quality_by_machine(spark: SparkSession, folder: str) -> DataFrame:
 
 # Single operators over the whole tables ---------------------------------------------
 
-def series_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every machine's numbered series in the export layout (no files written)."""
-    return machine_series(spark, folder).select(
+def series_rows(spark: SparkSession, folder: str, machine_ids: Iterable[int] | None = None) -> DataFrame:
+    """The chosen machines' (default: all) numbered series in the export layout (no files written)."""
+    return series_csv.select_machines(machine_series(spark, folder), machine_ids).select(
         "machineid", "tick", *feat.schemas.SENSORS, *feat.schemas.SERIES_FLAGS)
 
 

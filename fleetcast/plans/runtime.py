@@ -91,3 +91,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def refuse_old_output(spark: SparkSession, checkpoint: str, output: str) -> None:
+    """Stop a stream that starts anew over the output of an earlier one. Batches are numbered by the
+    checkpoint, so a new one would replace some of the old batches and leave others."""
+    if path_exists(spark, output) and not path_exists(spark, checkpoint):
+        raise ValueError(f"{output} holds the output of another checkpoint; give a new folder")

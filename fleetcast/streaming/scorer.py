@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetcast import schemas
 from fleetcast.operators import scoring
-from fleetcast.plans.runtime import path_exists
+from fleetcast.plans.runtime import path_exists, refuse_old_output
 from fleetcast.sources import messages, models
 from fleetcast.streaming import state as st
 
@@ -29,31 +29,37 @@ log = logging.getLogger(__name__)
 INPUT_TOPIC = "machine-input"
 OUTPUT_TOPIC = "machine-output"
 TRIGGER_SECONDS = 4
+
+# Most of the topic that one batch takes, so that the first one isn't all that is stored.
+BATCH_RECORDS = 500_000
+BATCH_FILES = 16
+
 OUTPUT_COLUMNS = ["machine", "instant", "tick", *schemas.RECORD_SENSORS,
                   *schemas.ERROR_FLAGS, *schemas.SERVICE_FLAGS, "prediction"]
 
 
 def read_topic(spark: SparkSession, *, path: str | None = None, brokers: str | None = None,
-               topic: str = INPUT_TOPIC, max_files_per_trigger: int | None = None) -> DataFrame:
+               topic: str = INPUT_TOPIC, max_files_per_trigger: int = BATCH_FILES,
+               max_records_per_trigger: int = BATCH_RECORDS) -> DataFrame:
     """The sensor topic as a stream of topic rows, from the earliest offset.
 
-    With ``brokers`` it reads Kafka; otherwise topic files (Parquet) under ``path``.
+    With ``brokers`` it reads Kafka, at most ``max_records_per_trigger`` records a batch; otherwise topic
+    files (Parquet) under ``path``, at most ``max_files_per_trigger`` a batch.
     """
     if brokers:
         raw = (spark.readStream.format("kafka")
                .option("kafka.bootstrap.servers", brokers)
                .option("subscribe", topic)
                .option("startingOffsets", "earliest")
+               .option("maxOffsetsPerTrigger", max_records_per_trigger)
                .load())
         return raw.select(F.col("key").cast("string").alias("key"),
                           F.col("value").cast("string").alias("value"),
                           F.col("topic"), F.col("partition").alias("kafka_partition"),
                           F.col("offset").alias("kafka_offset"),
                           F.col("timestamp").alias("published_at"))
-    reader = spark.readStream.schema(schemas.TOPIC)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return (spark.readStream.schema(schemas.TOPIC)
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
 
 
 def stream_features(records: DataFrame) -> DataFrame:
@@ -87,15 +93,16 @@ def start_prediction_job(spark: SparkSession, *, checkpoint: str, models_path: s
                          input_path: str | None = None, brokers: str | None = None,
                          input_topic: str = INPUT_TOPIC, output_topic: str = OUTPUT_TOPIC,
                          available_now: bool = False,
-                         max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                         max_files_per_trigger: int = BATCH_FILES) -> list[StreamingQuery]:
     """Start the scorer and the quarantine writer; returns both streaming queries.
 
     Options mirror the service's: ``checkpoint``, ``models`` (a missing store means
     no predictions, not a failure), ``brokers``, input and output topics. Output rows go
     to ``output_path`` (Parquet) and as JSON keyed by machine to the output topic with
     all-replica acknowledgement, or without brokers to ``<output_path>_messages``. Without ``available_now`` the
-    trigger fires every 4 seconds.
+    trigger fires every 4 seconds. A new checkpoint needs a new ``output_path``.
     """
+    refuse_old_output(spark, f"{checkpoint}/scorer", output_path)
     topic = read_topic(spark, path=input_path, brokers=brokers, topic=input_topic,
                        max_files_per_trigger=max_files_per_trigger)
     valid, invalid = messages.split(topic)
@@ -137,6 +144,8 @@ def start_console_job(scored: DataFrame, checkpoint: str, output_path: str,
                       available_now: bool = False, rows: int = 10) -> StreamingQuery:
     """Print each batch of predictions to the console (``rows`` per batch, as the
     console sink does) and keep the batch in ``output_path``."""
+    refuse_old_output(scored.sparkSession, checkpoint, output_path)
+
     def show(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output_path}/epoch={epoch}")
         print(f"Batch: {epoch}")

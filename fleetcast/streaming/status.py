@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetcast import schemas
-from fleetcast.plans.runtime import path_exists
+from fleetcast.plans.runtime import path_exists, refuse_old_output
 
 COLUMNS = ["machine", "instant", "tick", *schemas.RECORD_SENSORS, "prediction"]
 
@@ -30,6 +30,8 @@ def newest_per_machine(rows: DataFrame) -> DataFrame:
 def start_status_job(scored: DataFrame, table: str, checkpoint: str,
                      available_now: bool = False) -> StreamingQuery:
     """Upsert each batch's newest row per machine into the status table."""
+    refuse_old_output(scored.sparkSession, checkpoint, table)
+
     def upsert(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         fresh = newest_per_machine(batch.select(*COLUMNS))

@@ -46,6 +46,14 @@ def test_statistics_null_until_full_and_around_nulls(spark):
     assert out[31]["rotate_mean12"] == 1.0
 
 
+def test_a_window_of_one_row_leaves_the_others_right(spark):
+    rows = [dict(machineid=1, tick=t, volt=float(t)) for t in range(1, 14)]
+    got = feat.series_features(make_series(spark, rows), windows=(1, 12), counters=None, lookahead=None)
+    last = got.where("tick = 13").first()
+    assert last.volt_mean1 == 13 and last.volt_std1 is None
+    assert last.volt_mean12 == pytest.approx(7.5) and last.volt_std12 == pytest.approx(13 ** 0.5)
+
+
 def _counters_by_loop(flags, rule, warmup):
     out = []
     for t in range(1, len(flags) + 1):

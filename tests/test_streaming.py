@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime
 import os
 import tempfile
+from unittest.mock import MagicMock
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetcast import schemas
@@ -14,7 +16,7 @@ from fleetcast.operators import topic as topic_ops
 from fleetcast.plans import jobs
 from fleetcast.plans.runtime import materialize
 from fleetcast.sources import messages
-from fleetcast.streaming import scorer, windows
+from fleetcast.streaming import scorer, status, windows
 
 
 def _topic_from_series(series, start="2026-01-01T00:00:00Z"):
@@ -215,13 +217,34 @@ def test_acceptance_is_the_same_across_blocks(spark, odd):
     assert one == many
 
 
-def test_kafka_source_is_requested_with_brokers(spark):
-    # Without the Kafka connector on the classpath the source cannot load; the error
-    # shows that the topic is read through the Kafka data source.
-    try:
-        scorer.read_topic(spark, brokers="localhost:9", topic="machine-input")
-    except Exception as err:
-        assert "kafka" in str(err).lower()
+def test_kafka_source_options():
+    session = MagicMock()
+    reader = session.readStream.format.return_value
+    reader.option.return_value = reader
+    reader.load.return_value.select.return_value = "rows"
+    assert scorer.read_topic(session, brokers="a:1", topic="sensors", max_records_per_trigger=7) == "rows"
+    session.readStream.format.assert_called_once_with("kafka")
+    assert dict(c.args for c in reader.option.call_args_list) == {
+        "kafka.bootstrap.servers": "a:1", "subscribe": "sensors", "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": 7}
+
+
+def test_status_keeps_the_newest_row_over_restarts_and_refuses_old_output(spark, tmp_path):
+    row = {c: 0.0 for c in status.COLUMNS}
+
+    def run(day, checkpoint):
+        # Made-up predictions of two machines; the second batch has an older row of A and a newer one of B.
+        rows = [{**row, "machine": m, "instant": datetime.datetime(2026, 1, d), "tick": d} for m, d in day.items()]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/in")
+        status.start_status_job(stream, f"{tmp_path}/table", f"{tmp_path}/{checkpoint}", True).awaitTermination()
+        return {r.machine: r.tick for r in status.read_status(spark, f"{tmp_path}/table").collect()}
+
+    schema = status.read_status(spark, f"{tmp_path}/none").schema
+    assert run({"A": 5, "B": 3}, "one") == {"A": 5, "B": 3}
+    assert run({"A": 4, "B": 6}, "one") == {"A": 5, "B": 6}
+    with pytest.raises(ValueError, match="another checkpoint"):
+        run({"A": 7}, "two")
 
 
 def test_outbox_messages_decode_back_to_the_rows(spark, sf001):
