@@ -12,7 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetcast.operators import audits, evaluation, precursors, scoring, topic, training
+from fleetcast.operators import audits, evaluation, precursors, scoring, survival, topic, training
 from fleetcast.operators import features as feat
 from fleetcast.operators import machine_log as ml
 from fleetcast.plans.runtime import materialize, scratch_path
@@ -405,3 +405,10 @@ def failure_precursors(spark: SparkSession, folder: str) -> DataFrame:
     """Mean standardised sensor readings in the 48 readings before each component's
     failures: which sensor warns of which failure."""
     return precursors.failure_precursors(machine_series(spark, folder))
+
+
+def component_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each component type still working after so many hours, to set replacement intervals."""
+    raw = _raw(spark, folder)
+    return survival.component_survival(survival.component_lives(
+        ml.known_machine_telemetry(raw.telemetry(), raw.machines()), raw.maint(), raw.failures()))
