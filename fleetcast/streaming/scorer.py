@@ -44,7 +44,9 @@ def read_topic(spark: SparkSession, *, path: str | None = None, brokers: str | N
     """The sensor topic as a stream of topic rows, from the earliest offset.
 
     With ``brokers`` it reads Kafka, at most ``max_records_per_trigger`` records a batch; otherwise topic
-    files (Parquet) under ``path``, at most ``max_files_per_trigger`` a batch.
+    files (Parquet) under ``path``, at most ``max_files_per_trigger`` a batch, oldest file first. Their
+    modification times must follow publication order; for a stored topic in any order see
+    :func:`fleetcast.plans.stream_jobs.ordered_topic_files`.
     """
     if brokers:
         raw = (spark.readStream.format("kafka")

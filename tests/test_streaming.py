@@ -112,6 +112,22 @@ def test_restart_resumes_without_loss_or_repeats(spark, sf001):
     assert sum(r["emitted"] for r in report) == len(straight)
 
 
+def test_stored_topic_of_many_files_in_any_order_equals_one_batch(spark, sf001, tmp_path, monkeypatch):
+    from fleetcast.plans import stream_jobs
+    monkeypatch.setattr(stream_jobs, "FILE_RECORDS", 6)  # so that the ordered topic takes several batches
+    stored = f"{tmp_path}/plant/sensor_messages.parquet"
+    topic = spark.read.parquet(f"{sf001}/sensor_messages.parquet")
+    topic.repartition(40, F.xxhash64("kafka_partition", "kafka_offset")).write.parquet(stored)
+    spark.read.parquet(f"{sf001}/model_nodes.parquet").write.parquet(f"{tmp_path}/plant/model_nodes.parquet")
+    assert len(spark.read.parquet(stored).inputFiles()) > scorer.BATCH_FILES
+    want, got = (stream_jobs.stream_features(spark, f).collect() for f in (sf001, f"{tmp_path}/plant"))
+    assert want and sorted(map(str, got)) == sorted(map(str, want))
+    base = stream_jobs.run_predictions(spark, f"{tmp_path}/plant")
+    assert spark.read.parquet(f"{base}/output").select("epoch").distinct().count() > 1
+    rows = scorer.read_output(spark, f"{base}/output").select("machine", "instant").collect()
+    assert sorted(rows) == sorted((r.machine, r.instant) for r in want)
+
+
 def test_stale_and_resent_records_are_dropped(spark):
     base = datetime.datetime(2026, 5, 1)
     rows = []
