@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.llm.common import read_documents, text_blocks, utf8_bytes
 
-# Documents with a known language that the n-gram likelihoods are learnt from, at most about.
+# Documents of each language that its n-gram likelihoods are learnt from, at most about.
 TRAINING_DOCUMENTS = 20_000
 
 NGRAM_CELLS = 1 << 16
@@ -40,10 +40,12 @@ def ngrams(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
 
 def learn_languages(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> dict[str, np.ndarray]:
     """Log-likelihood of each n-gram cell in each language, from ``labelled`` (``doc_id, text, lang``)
-    without its null languages. Above ``most`` rows, about so many are chosen by a hash of the id."""
+    without its null languages. Of a language with more than ``most`` rows, about so many are chosen by a
+    hash of the id; of the others all count, so that no language is lost among the frequent ones."""
     labelled = labelled.filter("lang is not null and text is not null")
-    share = min(1.0, most / max(1, labelled.count()))
-    chosen = labelled.filter(F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
+    totals = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    chosen = (labelled.join(F.broadcast(totals), "lang")
+              .filter(F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(1 << 30)) < F.lit(most) / F.col("n") * (1 << 30)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

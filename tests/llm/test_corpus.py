@@ -148,6 +148,17 @@ def test_languages_on_held_out_documents(spark, sf01, odd_docs):
     assert odd[0].lang_pred == odd[7].lang_pred == "und" and all(0 <= r.score <= 1 for r in odd.values())
 
 
+def test_rare_languages_are_learnt_whole_beside_frequent_ones(spark):
+    # Made-up texts: 2,000 in one language, 5 in another.
+    docs = spark.range(2_005).selectExpr("id doc_id", "if(id % 401 = 7, 'xoq zuq ', 'the thing ') || id text",
+                                         "if(id % 401 = 7, 'rare', 'frequent') lang")
+    model = language.learn_languages(docs, most=50)
+    assert [*model] == ["frequent", "rare"]
+    # An n-gram that never occurs is the less likely the more text was learnt from.
+    whole = language.learn_languages(docs)
+    assert model["rare"].min() == whole["rare"].min() and model["frequent"].min() > whole["frequent"].min()
+
+
 def test_toxicity_on_held_out_documents(spark, data_root, odd_docs):
     folder = f"{data_root}/sf0.1"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
