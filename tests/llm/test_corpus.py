@@ -186,6 +186,28 @@ def test_sketches_recover_the_differing_paragraphs():
     assert sketches.likeness(a, b, 4)[0] == 1
 
 
+def test_stored_fingerprints_give_back_all_differing_paragraphs(odd_docs, odd_rows):
+    got, rows = by_id(sketches.compare_with_next(odd_docs)), sorted(odd_rows, reverse=True)
+    ids, texts = [r[0] for r in rows], [r[1] or "" for r in rows]
+    following = texts[1:] + texts[:1]
+
+    def digests(texts):
+        found, text = sketches.paragraph_digests(pa.array(texts, pa.large_string()))
+        return [set(found[text == i].view(np.int64).tolist()) for i in range(len(texts))]
+
+    own, changed = digests(texts), digests([sketches.edited(t, f) for t, f in zip(texts, following)])
+    stored = sketches.read_fingerprints([got[i].fingerprint for i in ids])
+    for other, name in ((changed, "edited_fingerprint"), (own[1:] + own[:1], None)):
+        prints = [getattr(got[i], name) for i in ids] if name else [got[i].fingerprint for i in ids[1:] + ids[:1]]
+        pair, digest, sign = sketches.differences(stored, sketches.read_fingerprints(prints), len(ids))
+        for k, i in enumerate(ids):
+            removed, added = (set(digest[(pair == k) & (sign == s)].view(np.int64).tolist()) for s in (1, -1))
+            assert (removed, added) == (own[k] - other[k], other[k] - own[k])
+            if name:
+                assert (set(got[i].removed), set(got[i].added)) == (removed, added)
+    assert max(len(got[i].removed) for i in ids) > 9
+
+
 def test_fingerprints_of_documents_and_their_edited_versions(odd_docs, odd_rows, monkeypatch):
     monkeypatch.setattr(sketches, "PARTITION_BYTES", 4_000)
     got, rows, seen = by_id(sketches.compare_with_next(odd_docs)), sorted(odd_rows, reverse=True), defaultdict(set)
