@@ -11,8 +11,8 @@
    those of a highly similar set, by reading the lists of the shingles in which the two
    differ. A family too large for one task is cut into blocks and every pair of blocks is joined.
 
-Tasks return a tree of links for each cluster, never all pairs, and clusters grow together by
-connected components. All links count: the result is that of comparing every pair of texts.
+Tasks return a tree of links for each cluster and the number of each set's links, never all pairs, and
+clusters grow together by connected components. The result is that of comparing every pair of texts.
 """
 
 from __future__ import annotations
@@ -87,8 +87,11 @@ def families(sets: DataFrame) -> DataFrame:
     return connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
 
-def join_family(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the position of one set of its cluster: the same for all that are linked."""
+def join_family(sets: list[np.ndarray], percent: int, copies: np.ndarray | None = None,
+                block: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, the position of one set of its cluster (the same for all that are linked), and its number
+    of links: the ``copies`` of all sets linked with it. If the sets are of two blocks, only links between
+    the blocks are counted. Without ``copies`` none are, and sets whose cluster is known are skipped."""
     order = np.argsort([len(s) for s in sets], kind="stable")
     sizes = np.array([len(sets[i]) for i in order])
     n = len(order)
@@ -105,12 +108,15 @@ def join_family(sets: list[np.ndarray], percent: int) -> np.ndarray:
         at = np.repeat(starts[of] - (counts.cumsum() - counts), counts) + np.arange(counts.sum())
         return np.bincount(lists[at], minlength=n)
 
-    cluster = np.arange(n)
+    cluster, links = np.arange(n), np.zeros(n, np.int64)
+    if copies is not None:
+        copies, block = copies[order], block[order]
+        two_blocks = (block != block[0]).any()
     base, known = own[0], overlaps(own[0])
     for x in range(n):
         # Sizes ascend, so those that can still match are one block that starts at x.
         stop = np.searchsorted(sizes, 100 * sizes[x] // percent, side="right")
-        if (cluster[x:stop] == cluster[x]).all():
+        if copies is None and (cluster[x:stop] == cluster[x]).all():
             continue
         if len(base) + sizes[x] - 2 * known[x] < sizes[x] // 2:
             found = known + overlaps(np.setdiff1d(own[x], base, True)) - overlaps(np.setdiff1d(base, own[x], True))
@@ -119,17 +125,22 @@ def join_family(sets: list[np.ndarray], percent: int) -> np.ndarray:
             found = known
         both = found[x:stop]
         linked = x + np.flatnonzero((100 + percent) * both >= percent * (sizes[x] + sizes[x:stop]))
+        if copies is not None:
+            counted = linked[block[linked] != block[x]] if two_blocks else linked[linked != x]
+            links[x] += copies[counted].sum()
+            links[counted] += copies[x]
         joined = np.unique(cluster[linked])
         if len(joined) > 1:
             cluster[np.isin(cluster, joined)] = joined[0]
-    result = np.empty(n, np.int64)
-    result[order] = order[cluster]
-    return result
+    result, n_links = np.empty(n, np.int64), np.empty(n, np.int64)
+    result[order], n_links[order] = order[cluster], links
+    return result, n_links
 
 
-def family_links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """``a, b``: a tree of links for each cluster of the families' sets. ``members`` is a written
-    table of ``doc_id, key_a, family, bytes``."""
+def family_links(docs: DataFrame, members: DataFrame, words: int, percent: int, count: bool) -> DataFrame:
+    """``a, b``: a tree of links for each cluster of the families' sets; and ``key_a, n_links``: of set ``a``, a part of
+    the number of its links (0 unless ``count``). ``members`` is a written table of ``doc_id, key_a, family,
+    bytes, copies``."""
     totals = members.groupBy("family").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
     totals = totals.select("family", F.greatest(F.ceil(F.col("n") / BLOCK_SETS),
                                                 F.ceil(F.col("bytes") / BLOCK_TEXT_BYTES)).alias("blocks"))
@@ -137,55 +148,68 @@ def family_links(docs: DataFrame, members: DataFrame, words: int, percent: int)
               .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
               .withColumn("other", F.explode(F.expr("sequence(0L, greatest(0L, blocks - 1))")))
               .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-              .select(F.col("doc_id").alias("_id"), "key_a", "family", "low", "high"))
+              .select(F.col("doc_id").alias("_id"), "key_a", "family", "low", "high", "block", "copies"))
     placed = materialize(placed, "members")
     texts = (docs.select(F.col("doc_id").cast("long"), "text")
              .join(broadcast_if_small(placed, 40), F.col("doc_id") == F.col("_id")).drop("_id"))
 
     def link(group: pa.Table) -> pa.Table:
-        ids, sets = [], []
-        for at, block in text_blocks(group["text"]):
-            part = group.slice(at, len(block))
-            for i, key, s in zip(part["doc_id"].to_pylist(), part["key_a"].to_pylist(), shingle_sets(block, words)):
-                if set_key(s)[0] == key:  # not another text under a repeated id
-                    ids.append(i)
+        found, sets = {}, []
+        for at, texts_here in text_blocks(group["text"]):
+            part = group.slice(at, len(texts_here))
+            rows = zip(*(part[c].to_pylist() for c in ("doc_id", "key_a", "copies", "block")))
+            for (i, key, *row), s in zip(rows, shingle_sets(texts_here, words)):
+                if set_key(s)[0] == key and (i, key) not in found:  # not another text under a repeated id, nor a repeated row
+                    found[i, key] = row
                     sets.append(s)
-        ids = np.array(ids, np.int64)
-        to = ids[join_family(sets, percent)] if len(ids) else ids
-        linked = ids != to
-        return pa.table({"a": ids[linked], "b": to[linked]})
+        ids, keys = np.array([*found], np.int64).reshape(-1, 2).T
+        copies, block = np.array([*found.values()], np.int64).reshape(-1, 2).T
+        to, n_links = join_family(sets, percent, *((copies, block) if count else ())) if sets else (ids, ids)
+        told = (to != np.arange(len(ids))) | (n_links > 0)
+        return pa.table({"a": ids[told], "b": ids[to[told]], "key_a": keys[told], "n_links": n_links[told]})
 
-    return texts.groupBy("family", "low", "high").applyInArrow(link, "a long, b long")
+    return texts.groupBy("family", "low", "high").applyInArrow(link, "a long, b long, key_a long, n_links long")
 
 
-def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """The component of each row of ``docs`` (``doc_id, text``): ``doc_id, n_shingles, component_id``.
+def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY_PERCENT,
+                  count_links: bool = True) -> DataFrame:
+    """The component and number of links of each row of ``docs`` (``doc_id, text``): ``doc_id, n_shingles,
+    component_id, n_links``. Without ``count_links``, which takes less time, the last column is missing.
 
     Two texts are linked when their shingle sets' intersection is at least ``percent`` % of their
-    union. ``component_id`` is the smallest id that links lead to, the row's own included.
+    union. ``component_id`` is the smallest id that links lead to, the row's own included;
+    ``n_links`` is the number of other rows that the row itself is linked with.
     Words are runs of characters other than ASCII white space, A-Z in lower case. Texts with
     fewer than ``words`` words have their whole sequence as one shingle. Null and empty texts
     are linked with nothing. Rows with a null id are components without an id.
     """
     marks = materialize(shingle_marks(docs, words, percent), "marks")
     key = ["n_shingles", "key_a", "key_b"]
-    groups = materialize(marks.filter("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("leader")), "groups")
-    leaders = marks.join(groups.withColumnRenamed("leader", "doc_id"), [*key, "doc_id"], "left_semi")
+    groups = materialize(marks.filter("n_shingles > 0").groupBy(*key)
+                         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies")), "groups")
+    leaders = marks.join(groups.drop("copies").withColumnRenamed("leader", "doc_id"), [*key, "doc_id"], "left_semi")
     leaders = leaders.dropDuplicates([*key, "doc_id"])
     family = materialize(families(leaders), "families")
-    sizes = groups.select(F.col("leader").alias("doc_id"), "key_a", (F.col("n_shingles") * 8).alias("bytes"))
+    sizes = groups.select(F.col("leader").alias("doc_id"), "key_a", (F.col("n_shingles") * 8).alias("bytes"), "copies")
     members = materialize(family.join(sizes, "doc_id"), "members")
-    links = materialize(family_links(docs, members, words, percent), "links")
-    component = connected_components(links)
-    by_set = (groups.join(component, groups.leader == component.node, "left")
-              .select(*key, F.coalesce("component", "leader").alias("component_id")))
-    return (marks.select("doc_id", *key).join(by_set, key, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    links = materialize(family_links(docs, members, words, percent, count_links), "links")
+    component = connected_components(links.filter("a <> b").select("a", "b"))
+    by_set = groups.join(component, groups.leader == component.node, "left")
+    added = [F.coalesce("component_id", "doc_id").alias("component_id")]
+    if count_links:
+        counts = links.groupBy(F.col("a").alias("leader"), "key_a").agg(F.sum("n_links").alias("near"))
+        by_set = by_set.join(counts, ["leader", "key_a"], "left")
+        added.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    else:
+        by_set = by_set.withColumn("near", F.lit(0))
+    by_set = by_set.select(*key, F.coalesce("component", "leader").alias("component_id"),
+                           (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"))
+    return marks.select("doc_id", *key).join(by_set, key, "left").select("doc_id", "n_shingles", *added)
 
 
 def drop_similar(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``docs`` without the rows that aren't the first (smallest id) of their component."""
-    found = similar_texts(docs, words, percent)
+    found = similar_texts(docs, words, percent, count_links=False)
     gone = materialize(found.filter("component_id <> doc_id").select("doc_id").distinct(), "dropped")
     return docs.join(broadcast_if_small(gone, 16), "doc_id", "left_anti").select(*docs.columns)
 

@@ -73,14 +73,16 @@ def test_similar_texts_are_those_of_all_pairs(odd_docs, odd_rows, words, percent
     for r in odd_rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), r[1] or ""))
         sets[r[0]] = {tuple(w[k:k + words]) for k in range(max(1, len(w) - words + 1))} if w else set()
-    component = {i: i for i in sets}
+    component, links = {i: i for i in sets}, Counter()
     for i in sorted(sets):
         for j in sets:
             if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                links[i] += i != j
                 a, b = sorted((component[i], component[j]))
                 component = {k: a if c == b else c for k, c in component.items()}
     got = by_id(set_join.similar_texts(odd_docs, words, percent))
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(s), component[i]) for i, s in sets.items()}
+    assert {i: r.n_links for i, r in got.items()} == {i: links[i] for i in sets}
 
 
 def test_pieces_equal_the_library(odd_docs, odd_rows):
