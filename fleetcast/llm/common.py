@@ -78,6 +78,15 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of stretches of bytes, equal for equal stretches wherever they stand: what all bytes up to the end
+    add up to, less those before the start, moved to the front."""
+    up, down = (np.multiply.accumulate(np.append(np.uint64(1), np.full(len(data), base, np.uint64)))
+                for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+    running = np.append(np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1]))
+    return mix64((running[ends] - running[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the words of all texts, in order, and each text's first word's
     position among them (one more entry than texts). Words are runs of bytes other than
