@@ -27,7 +27,7 @@ from fleetcast.plans.runtime import materialize
 
 HITS = 20
 # Text that one quadtree covers, and items that are searched for at once, in bytes.
-TREE_BYTES = 16 << 20
+TREE_BYTES = 5 << 20
 ITEM_BYTES = 8 << 20
 # Ranges of documents that are divided in one step.
 RANGES = 256
