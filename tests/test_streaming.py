@@ -7,6 +7,7 @@ import os
 import tempfile
 from unittest.mock import MagicMock
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,9 +159,10 @@ def test_stale_and_resent_records_are_dropped(spark):
 
 
 def test_sliding_window_counts_match_brute_force(spark, sf001):
+    from fleetcast.plans import stream_jobs
     records = messages.decode(spark.read.parquet(f"{sf001}/sensor_messages.parquet"))
     got = {(r["machine"], r["window_start"]): (r["records"], r["distinct_instants"])
-           for r in windows.window_counts(windows.window_records(records, lateness=None)).collect()}
+           for r in stream_jobs.stream_sliding_window(spark, sf001).collect()}
     want = {}
     for r in records.select("machine", "instant").collect():
         us = int(r["instant"].replace(tzinfo=datetime.timezone.utc).timestamp() * 1_000_000)
@@ -314,19 +316,71 @@ def test_stream_scores_equal_batch_scores(spark, sf001):
     assert len({r["batch_prediction"] for r in diffs}) > 1
 
 
-def test_windows_are_the_same_in_one_batch_or_many(spark, tmp_path):
-    """Machines report months apart, the later one first."""
-    flags = ", ".join(f"false {f}" for f in messages.FLAGS)
-    for k, (machine, day) in enumerate([("B", "2026-06-01"), ("B", "2026-06-02"), ("A", "2026-02-01"), ("A", "2026-02-02")]):
+def _starts(seconds):
+    return {start for s in seconds for start in range(s - s % 4 - 196, s + 1, 4)}
+
+
+def test_only_complete_windows_are_given_out_and_state_ends(spark, tmp_path):
+    """Machines report months apart, the later one first; one record comes 50 minutes late."""
+    flags = ", ".join(f"id % 9 = 0 {f}" for f in messages.FLAGS)
+    days = [("B", "2026-06-01"), ("B", "2026-06-02"), ("A", "2026-02-01"), ("A", "2026-02-02")]
+    late = ("A", "2026-02-01 00:55:00"), ("A", "2026-02-01 00:01:02")
+    for k, (machine, day) in enumerate([*days[:3], *late, days[3]]):
         spark.sql(f"""select '{machine}' machine, timestamp'{day}' + make_interval(0, 0, 0, 0, 0, 0, 5 * id) instant,
-            timestamp'{day}' published_at, 0 kafka_partition, {100 * k} + id kafka_offset, id tick,
-            1D volt, 1D pressure, 1D rotate, 1D vibration, {flags} from range(40)""").coalesce(1).write.parquet(f"{tmp_path}/in/{k}")
-    records = spark.read.parquet(*[f"{tmp_path}/in/{k}" for k in range(4)])
-    want = windows.window_counts(windows.window_records(records)).collect()
-    stream = (spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(f"{tmp_path}/in"))
-    windows.start_window_job(spark, stream, kind="counts", output_path=f"{tmp_path}/out",
-                             checkpoint=f"{tmp_path}/checkpoint").awaitTermination()
-    got = windows.latest_rows(spark, f"{tmp_path}/out", ["machine", "window_start"])
-    assert sorted(got.select("machine", "window_start", "records", "distinct_instants").collect()) == sorted(want)
-    assert {r.machine for r in want} == {"A", "B"}
+            timestamp'{day}' published_at, 0 kafka_partition, {100 * k} + id kafka_offset, id + 1 tick,
+            id * 1D volt, 1D pressure, rand({k}) rotate, 1D vibration, {flags} from range({40 if ':' not in day else 1})"""
+                  ).coalesce(1).write.parquet(f"{tmp_path}/in/{k}")
+
+    def run(name, files):
+        stream = (spark.readStream.schema(spark.read.parquet(f"{tmp_path}/in/0").schema).option("maxFilesPerTrigger", files)
+                  .option("recursiveFileLookup", "true").parquet(f"{tmp_path}/in"))
+        paths = f"{tmp_path}/{name}", f"{tmp_path}/{name}-checkpoint"
+        windows.start_window_job(stream, *paths, available_now=True).awaitTermination()
+        given = [(r.machine, r.start_us // 1_000_000) for r in spark.read.schema(windows.OUTPUT).parquet(paths[0]).collect()]
+        return given, windows.open_windows(spark, paths[1]).collect(), windows.read_windows(spark, *paths).collect()
+
+    given, still_open, rows = run("many", 1)
+    assert sorted(map(str, rows)) == sorted(map(str, run("one", 100)[2]))
+    assert any(r.kept for r in rows) and len(rows) == len({(r.machine, r.window_start) for r in rows})
+
+    def seconds(*stretches):
+        times = [int(datetime.datetime.fromisoformat(t).replace(tzinfo=datetime.timezone.utc).timestamp()) for t in stretches]
+        return [t + 5 * i for t, s in zip(times, stretches) for i in range(1 if ":" in s else 40)]
+
+    # The first days are complete once the second ones have come; these stay open.
+    want = {("B", w) for w in _starts(seconds("2026-06-01"))} | {
+        ("A", w) for w in _starts(seconds("2026-02-01", late[0][1], late[1][1]))}
+    assert len(given) == len(set(given)) and set(given) == want
+    assert {(r.machine, r.start_us // 1_000_000) for r in still_open} == {
+        (m, w) for m, day in (days[1], days[3]) for w in _starts(seconds(day))}
+    first = next(r for r in rows if r.machine == "A" and r.window_start == datetime.datetime(2026, 2, 1))
+    assert (first.records, first.distinct_instants) == (41, 41)
+    state = spark.read.format("statestore").load(f"{tmp_path}/many-checkpoint").select("value.groupState.*").collect()
+    assert all(len(s.panes) <= 51 and len(s.us) == 40 for s in state)
+
+
+def test_windows_of_a_silent_machine_are_closed():
+    from fleetcast.streaming.state import KEEP
+
+    class State:
+        """Stands in for the state that a stream keeps."""
+        exists, hasTimedOut, timeout = False, False, None
+
+        def update(self, value):
+            self.exists, self.value = True, value
+
+        @property
+        def get(self):
+            return self.value
+
+        def setTimeoutDuration(self, ms):
+            self.timeout = ms
+
+    rows = pd.DataFrame({"machine": "M", "us": [5_000_000 * i for i in range(KEEP + 5)], "published": 0, "part": 0,
+                         "offset": range(KEEP + 5), "tick": 7, "flags": 0} | dict.fromkeys(schemas.RECORD_SENSORS, 1.0))
+    state, serve = State(), windows.window_state(3600, True)
+    assert list(serve(("M",), iter([rows]), state)) == [] and state.timeout == 3_600_000
+    state.hasTimedOut = True
+    closed = pd.concat(serve(("M",), iter([]), state))
+    assert set(closed["start_us"] // 1_000_000) == _starts([5 * i for i in range(KEEP + 5)])
+    assert state.value[4] == [] and state.value[3]  # no panes are left, but the counters go on
