@@ -384,3 +384,19 @@ def test_windows_of_a_silent_machine_are_closed():
     closed = pd.concat(serve(("M",), iter([]), state))
     assert set(closed["start_us"] // 1_000_000) == _starts([5 * i for i in range(KEEP + 5)])
     assert state.value[4] == [] and state.value[3]  # no panes are left, but the counters go on
+
+
+@pytest.mark.parametrize("share", [0, 0.2, None, 1])
+def test_warm_start_equals_an_uninterrupted_run(spark, odd, share):
+    """Before the first message, early, in the middle and after the last message."""
+    from fleetcast.plans import stream_jobs
+    times = sorted(r[0] for r in spark.read.parquet(f"{odd}/sensor_messages.parquet").select("published_at").collect())
+    cut = {0: times[0] - datetime.timedelta(1), 0.2: times[len(times) // 5], None: None, 1: times[-1]}[share]
+    got = stream_jobs.stream_warm_start(spark, odd, cut).collect()
+    base = stream_jobs.run_predictions(spark, odd)
+    cut = cut or times[(len(times) + 1) // 2 - 1]
+    published = {(r.machine, r.instant, r.tick): r.at for r in messages.decode(spark.read.parquet(
+        f"{odd}/sensor_messages.parquet")).groupBy("machine", "instant", "tick").agg(F.min("published_at").alias("at")).collect()}
+    want = [r for r in scorer.read_output(spark, f"{base}/output").collect() if published[r.machine, r.instant, r.tick] > cut]
+    assert sorted(map(str, got)) == sorted(map(str, want))
+    assert bool(want) == (share != 1)
