@@ -1,8 +1,9 @@
 """Quality rules for texts: how much they repeat, and how surprising a language model finds them.
 
 Every language has a model of its own texts: modified Kneser-Ney over byte n-grams. Spark counts the n-grams of all
-documents that aren't littered with symbols, and works out the probabilities. They are kept in sorted hash arrays, in parts of bounded size that go to
-the tasks one after another. N-grams seen once are left to the shorter ones, so that no text makes its own noise likely.
+documents that aren't littered with symbols, and works out the probabilities. They are kept in sorted hash arrays, in
+parts of bounded size that go to the tasks one after another. N-grams seen once are left to the shorter ones, so that
+no text makes its own noise likely.
 
 A text is rejected if its perplexity lies above or below the band of its language: far outside the middle half of
 that language's texts, and by more than the chance that a short text leaves.
