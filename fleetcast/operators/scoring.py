@@ -1,7 +1,7 @@
 """Scoring with stored boosted-tree models, entirely inside the JVM.
 
 Each machine's node rows are packed once into one row: an array of trees ordered by
-tree number, each a map from node id to its split or leaf, plus the tree's depth.
+tree number, each as flat arrays of its nodes, plus the tree's depth.
 A feature row joins its machine's packed model (broadcast when the store is small
 enough, otherwise a shuffle join that adaptive execution can split when one machine
 is hot) and descends every tree with nested ``aggregate`` higher-order functions;
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast import schemas
@@ -29,28 +29,30 @@ def machine_name(machineid: Column) -> Column:
 
 
 def pack_models(nodes: DataFrame) -> DataFrame:
-    """One row per machine: ``trees`` = array of (tree, depth, nodes map) by tree number.
+    """One row per machine: ``trees`` = array of trees by number, each as flat arrays in the order of its node ids.
 
-    The depth of a tree is found level by level over its own node map, once per tree.
+    Children are given by their position in these arrays, so that a step down the tree reads one place however large
+    the tree is. The depth is found level by level, reading every node once.
     """
-    entry = F.struct("feature", "threshold", "left_id", "right_id", "leaf_value")
-    trees = nodes.groupBy("machine", "tree").agg(
-        F.map_from_entries(F.collect_list(F.struct("node", entry))).alias("nodes"))
-    levels = F.expr("""
-        aggregate(sequence(1, size(nodes)), named_struct('frontier', array(0), 'depth', 0),
-          (acc, _) -> IF(size(acc.frontier) = 0, acc,
-            named_struct(
-              'frontier', flatten(transform(acc.frontier, n ->
-                  filter(array(nodes[n].left_id, nodes[n].right_id), c -> c IS NOT NULL))),
-              'depth', IF(size(flatten(transform(acc.frontier, n ->
-                  filter(array(nodes[n].left_id, nodes[n].right_id), c -> c IS NOT NULL)))) > 0,
-                  acc.depth + 1, acc.depth)))).depth""")
-    trees = trees.select("machine", F.struct(F.col("tree"), levels.alias("depth"),
-                                             F.col("nodes")).alias("t"))
-    return trees.groupBy("machine").agg(
-        F.expr("array_sort(collect_list(t), (a, b) -> "
-               "CASE WHEN a.tree < b.tree THEN -1 WHEN a.tree > b.tree THEN 1 ELSE 0 END)")
-        .alias("trees"))
+    position = F.row_number().over(Window.partitionBy("machine", "tree").orderBy("node")) - 1
+    placed = nodes.withColumn("at", position)
+    children = placed.select("machine", "tree", F.col("node").alias("_child"), F.col("at").alias("_at"))
+    for side in ("left", "right"):
+        found = children.withColumnsRenamed({"_child": f"{side}_id", "_at": side})
+        placed = placed.join(found, ["machine", "tree", f"{side}_id"], "left")
+    flat = placed.groupBy("machine", "tree").agg(F.sort_array(F.collect_list(
+        F.struct("at", "node", "feature", "threshold", "left", "right", "leaf_value"))).alias("n"))
+    flat = flat.select("machine", "tree", *[F.col("n")[c].alias(c) for c in
+                                            ("node", "feature", "threshold", "left", "right", "leaf_value")])
+    depth = F.expr("""
+        aggregate(sequence(1, size(node)), named_struct('level', array(array_position(node, 0) - 1), 'depth', -1L),
+          (acc, _) -> IF(size(acc.level) = 0, acc, named_struct(
+              'level', flatten(transform(acc.level, i ->
+                  filter(array(get(left, cast(i as int)), get(right, cast(i as int))), c -> c IS NOT NULL))),
+              'depth', acc.depth + 1))).depth""")
+    tree = F.struct("tree", depth.cast("int").alias("depth"), (F.array_position("node", F.lit(0)) - 1).cast("int").alias("root"),
+                    "node", "feature", "threshold", "left", "right", "leaf_value")
+    return flat.select("machine", tree.alias("t")).groupBy("machine").agg(F.sort_array(F.collect_list("t")).alias("trees"))
 
 
 def feature_array(columns: Sequence[str] = schemas.FEATURES) -> Column:
@@ -59,21 +61,25 @@ def feature_array(columns: Sequence[str] = schemas.FEATURES) -> Column:
 
 
 def _leaf_of(features: Column, t: Column) -> Column:
-    """Node id of the leaf that ``features`` reach in tree ``t``; one step per level."""
-    nodes = t["nodes"]
+    """Position of the leaf that ``features`` reach in tree ``t``; one step per level."""
     return F.aggregate(
-        F.sequence(F.lit(0), t["depth"]), F.lit(0),
-        lambda n, _: F.when(nodes[n]["feature"].isNull(), n)
-        .when(features[nodes[n]["feature"]] <= nodes[n]["threshold"], nodes[n]["left_id"])
-        .otherwise(nodes[n]["right_id"]))
+        F.sequence(F.lit(0), t["depth"]), t["root"],
+        lambda n, _: F.when(F.get(t["feature"], n).isNull(), n)
+        .when(F.get(features, F.get(t["feature"], n)) <= F.get(t["threshold"], n), F.get(t["left"], n))
+        .otherwise(F.get(t["right"], n)))
 
 
 def leaf_values(features: Column, trees: Column) -> Column:
     """Per tree, in tree order, the leaf value that ``features`` reach. A node without
     a split feature ends the descent; a reached node without a leaf value (a damaged
     model) contributes 0."""
-    return F.transform(trees, lambda t: F.coalesce(
-        t["nodes"][_leaf_of(features, t)]["leaf_value"], F.lit(0.0)))
+    return F.transform(trees, lambda t: F.coalesce(F.get(t["leaf_value"], _leaf_of(features, t)), F.lit(0.0)))
+
+
+def leaves_reached(features: Column, trees: Column) -> Column:
+    """Per tree its number and the id of the leaf that ``features`` reach."""
+    return F.transform(trees, lambda t: F.struct(
+        t["tree"].alias("tree"), F.get(t["node"], _leaf_of(features, t)).alias("node")))
 
 
 def probability(features: Column, trees: Column) -> Column:

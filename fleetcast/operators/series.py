@@ -141,3 +141,19 @@ def _carry_columns(blocks: DataFrame, key: str, flags: Sequence[str], second_las
                            *[F.col(f"{f}__{s}") for f in flags for s in ("carry", "count", "last")],
                            *prev)
     return small_table(blocks)
+
+
+def running_totals(df: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_upto`` for each of ``columns``: its sum over the rows of the same ``key`` up to this one in the
+    ascending order of ``order``, whose values must differ within a key.
+
+    As in :func:`number_rows`, a key with many rows is cut across partitions, and the sums before each part come from
+    a small table.
+    """
+    ranged = materialize(df.repartitionByRange(key, order).withColumn("_part", F.spark_partition_id()), "ranged")
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_part", key).agg(*[F.sum(c).alias(c) for c in columns])
+    parts = small_table(parts.select("_part", key, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}") for c in columns]))
+    within = Window.partitionBy("_part", key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(parts, ["_part", key]).select(
+        *df.columns, *[(F.sum(c).over(within) + F.col(f"_{c}")).alias(f"{c}_upto") for c in columns])

@@ -12,7 +12,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetcast.operators import audits, evaluation, precursors, scoring, survival, topic, training
+from fleetcast.operators import (audits, evaluation, explanations, precursors, scoring, survival, thresholds, topic,
+                                 training)
 from fleetcast.operators import features as feat
 from fleetcast.operators import machine_log as ml
 from fleetcast.plans.runtime import materialize, scratch_path
@@ -171,6 +172,16 @@ def failure_recall_rows(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.failure_recall_rows(_scored(spark, folder))
 
 
+def choose_alarm_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """The best alarm threshold of each machine's model, and how well it ranks coming failures."""
+    return thresholds.choose_alarm_thresholds(_scored(spark, folder))
+
+
+def explain_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature behind every alarm over the training rows."""
+    return explanations.explain_alarms(training_table(spark, folder), _nodes(spark, folder))
+
+
 def error_by_tree_count(spark: SparkSession, folder: str) -> DataFrame:
     """Training-row error of each stored model as its trees are added one by one."""
     return evaluation.error_by_tree_count(training_table(spark, folder), _nodes(spark, folder))
