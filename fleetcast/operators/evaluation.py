@@ -287,7 +287,7 @@ def failure_lead_time(series: DataFrame, scored: DataFrame, nodes: DataFrame,
 def prediction_differences(batch_scored: DataFrame, stream_out: DataFrame,
                            ticks: Iterable[int] | None = None) -> DataFrame:
     """Batch and streaming predictions of the same readings, matched on machine name
-    and tick, with their difference; at the given ticks only, if any are given."""
+    and tick, with their difference (0 below 1e-9); at the given ticks only, if any are given."""
     if ticks is not None:
         batch_scored = batch_scored.where(F.col("tick").isin([int(t) for t in ticks]))
     batch = batch_scored.where(F.col("prediction").isNotNull()).select(
@@ -296,9 +296,9 @@ def prediction_differences(batch_scored: DataFrame, stream_out: DataFrame,
     stream = stream_out.where(F.col("prediction").isNotNull()).select(
         F.col("machine").alias("_name"), "tick", F.col("prediction").alias("stream_prediction"))
     joined = batch.join(stream, ["_name", "tick"])
+    difference = F.col("stream_prediction") - F.col("batch_prediction")
     return joined.select("machineid", "tick", "batch_prediction", "stream_prediction",
-                         (F.col("stream_prediction") - F.col("batch_prediction"))
-                         .alias("difference"))
+                         F.when(F.abs(difference) < 1e-9, 0.0).otherwise(difference).alias("difference"))
 
 
 def _sql():

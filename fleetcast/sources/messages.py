@@ -33,33 +33,39 @@ _PAYLOAD = T.StructType(
     + [T.StructField(f, T.BooleanType()) for f in FLAGS]
     + [T.StructField("prediction", T.DoubleType())])
 # The prediction field read as text tells a JSON null from a value of the wrong type.
-_PREDICTION_TEXT = T.StructType([T.StructField("prediction", T.StringType())])
-
-
+_INSIDE = T.StructType([T.StructField("object", T.StructType([T.StructField("prediction", T.StringType())])),
+                        T.StructField("_corrupt", T.StringType())])
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _sole_object(schema: T.StructType) -> Column:
     """The value parsed as an array around it: anything before or behind one object, a second
-    object too, makes that malformed or longer than one."""
+    object too, makes that malformed or longer than one, unless a bracket behind the object closes the array."""
     objects = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(schema), _STRICT)
     return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
+def _inside_object() -> Column:
+    """The value parsed as a field of an object around it, which such a bracket makes malformed."""
+    return F.from_json(F.concat(F.lit('{"object":'), "value", F.lit("}")), _INSIDE,
+                       _STRICT | {"columnNameOfCorruptRecord": "_corrupt"})
+
+
 def _parsed(topic: DataFrame) -> DataFrame:
     """Topic rows with the parsed payload ``_p`` and a validity flag ``_valid``."""
     # Parse inside a generator: filters on the parsed fields cannot be pushed below it,
     # so each message is parsed once instead of once per field the checks read.
     machine = F.try_variant_get(F.try_parse_json("value"), "$.machine", "variant")
     parsed = F.array(F.struct(_sole_object(_PAYLOAD).alias("_p"),
-                              _sole_object(_PREDICTION_TEXT).alias("_pt"),
+                              _inside_object().alias("_pt"),
                               F.schema_of_variant(machine).alias("_machine_type")))
     df = topic.select("*", F.inline(parsed))
     instant = F.expr("try_cast(_p.instant AS TIMESTAMP)")
     valid = ((F.col("_machine_type") == "STRING") & F.col("_p.instant").rlike(INSTANT_PATTERN) & instant.isNotNull())
     for c in REQUIRED:
         valid = valid & F.col(f"_p.{c}").isNotNull()
-    bad_prediction = F.col("_pt.prediction").isNotNull() & F.col("_p.prediction").isNull()
+    valid = valid & F.col("_pt._corrupt").isNull()
+    bad_prediction = F.col("_pt.object.prediction").isNotNull() & F.col("_p.prediction").isNull()
     valid = valid & ~bad_prediction
     return df.withColumn("_valid", F.coalesce(valid, F.lit(False))).withColumn(
         "_instant", instant)

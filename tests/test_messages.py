@@ -60,6 +60,11 @@ CASES = [
     (_with(prediction="NaN"), False),
     (json.dumps(GOOD).replace('"', "'"), False),
     (_with(machine=7, extra={"machine": "Machine7"}), False),
+    (json.dumps(GOOD) + "]", False),
+    (json.dumps(GOOD) + "] junk", False),
+    (json.dumps(GOOD) + "] and more}", False),
+    (json.dumps(GOOD) + "}", False),
+    (json.dumps(GOOD) + "} ]", False),
     (json.dumps(GOOD) + "\n", True),
     ("\t" + json.dumps(GOOD), True),
 ]

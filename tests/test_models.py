@@ -221,3 +221,21 @@ def test_fleet_model_beats_majority_on_held_out_rows(spark, sf001):
     train_labels = [r["label"] for r in train.select("label").collect()]
     majority = int(sum(train_labels) * 2 > len(train_labels))
     assert errors < sum(1 for r in rows if r["label"] != majority)
+
+
+def test_every_machine_gets_a_model(spark):
+    """One class only, null features only, and both."""
+    def rows(machine, labels, volt):
+        return [(machine, t, volt, *[float(t + i) for i in range(35)], label) for t, label in enumerate(labels)]
+    data = rows(1, [1, 1, 1], 5.0) + rows(2, [0] * 4, 5.0) + rows(3, [0, 1, 1, 1], None) + rows(4, [0] * 30 + [1] * 30, 5.0)
+    schema = "machineid long, tick long, " + ", ".join(f"{c} double" for c in schemas.FEATURES) + ", label int"
+    table = spark.createDataFrame(data, schema)
+    nodes = training.train_machine_models(table).persist()
+    assert {r.machine for r in nodes.collect()} == {f"Machine{m}" for m in (1, 2, 3, 4)}
+    scored = scoring.score_training_set(table, nodes).collect()
+    assert {r.prediction for r in scored if r.machineid == 1} == {1.0}
+    assert all(r.prediction < 1e-300 for r in scored if r.machineid == 2)
+    assert all(r.prediction is None for r in scored if r.machineid == 3)
+    assert all(r.predicted == r.label for r in scored if r.machineid == 4)
+    leaf = nodes.where("machine = 'Machine3'").first().leaf_value
+    assert 1 / (1 + math.exp(-leaf)) == pytest.approx(0.75)
