@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast import schemas
-from fleetcast.plans.runtime import materialize, small_side, small_table
+from fleetcast.plans.runtime import materialize, path_exists, small_side, small_table
 
 # Category values that raise a flag, per event log: (log, flag prefix, values 1..4).
 FAILURE_CATEGORIES = ["comp1", "comp2", "comp3", "comp4"]
@@ -95,37 +95,59 @@ def read_machine_log(spark, path: str) -> DataFrame:
         *schemas.MACHINE_LOG.fieldNames())
 
 
-def _digest(log: DataFrame) -> DataFrame:
-    """Per machine: row count and two order-independent 64-bit row-hash sums."""
-    cols = [F.col(c) for c in schemas.MACHINE_LOG.fieldNames()]
-    return log.groupBy("machineid").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("_h1"),
-        F.sum(F.hash(*cols).cast("long")).alias("_h2"))
+def source_digests(telemetry: DataFrame, machines: DataFrame, errors: DataFrame, maint: DataFrame,
+                   failures: DataFrame) -> DataFrame:
+    """Per machine of the roster: how many raw rows it has, and two sums of their hashes in any order. Events that set no
+    flag don't count, nor do repeated roster rows."""
+    events = _events_long(errors, maint, failures)
+    rows = (telemetry.select("machineid", F.xxhash64(*schemas.TELEMETRY.fieldNames()).alias("_h"))
+            .unionByName(events.select("machineid", F.xxhash64("machineid", "datetime", "flag").alias("_h"))))
+    sums = rows.groupBy("machineid").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("_h").cast("decimal(38,0)")).alias("sum"),
+                                         F.sum(F.xxhash64("_h").cast("decimal(38,0)")).alias("sum_again"))
+    return sums.join(machines.select("machineid").distinct(), "machineid", "left_semi")
 
 
-def refresh_machine_log(current: DataFrame, path: str) -> DataFrame:
-    """Bring a stored log up to date with ``current`` (the log built from today's raw
-    tables), rewriting only the machines whose rows changed.
+def _sources_version(spark, path: str) -> int:
+    """The number of digests kept beside a stored log."""
+    version = 0
+    while path_exists(spark, f"{path}/_sources/{version}/_SUCCESS"):
+        version += 1
+    return version
 
-    Changed machines are found by comparing per-machine digests of the stored and the
-    rebuilt rows; their folders are replaced with dynamic partition overwrite, every
-    other machine's files stay untouched. Returns the ids of the machines rewritten; a
-    repeated refresh with no new input rewrites nothing.
+
+def note_sources(telemetry: DataFrame, machines: DataFrame, errors: DataFrame, maint: DataFrame, failures: DataFrame,
+                 path: str) -> None:
+    """Keep a digest of the raw tables that the log stored at ``path`` was built from, for its next refresh."""
+    digests = source_digests(telemetry, machines, errors, maint, failures)
+    digests.write.mode("overwrite").parquet(f"{path}/_sources/{_sources_version(digests.sparkSession, path)}")
+
+
+def refresh_machine_log(telemetry: DataFrame, machines: DataFrame, errors: DataFrame, maint: DataFrame,
+                        failures: DataFrame, path: str) -> DataFrame:
+    """Bring a stored log up to date with the current raw tables, which hold the earlier rows too, by rebuilding only the
+    machines with new readings, events or roster rows.
+
+    These are found before anything is joined, by comparing each machine's raw rows with the digest kept by the last
+    refresh or by :func:`note_sources`. Without one, every machine counts as changed. The changed machines' folders are
+    replaced; those of all others stay untouched. The new digest is written last, so a refresh that was cut off is
+    done again. Returns the ids of the machines rewritten.
     """
-    spark = current.sparkSession
-    stored = read_machine_log(spark, path)
-    old, new = _digest(stored), _digest(current)
-    same = (new["_n"].eqNullSafe(old["_n"]) & new["_h1"].eqNullSafe(old["_h1"])
-            & new["_h2"].eqNullSafe(old["_h2"]))
-    changed = materialize(new.join(old, "machineid", "full").where(~same).select("machineid"),
-                          "changed_machines")
+    spark = telemetry.sparkSession
+    tables = telemetry, machines, errors, maint, failures
+    digests = materialize(source_digests(*tables), "digests")
+    version = _sources_version(spark, path)
+    changed = digests
+    if version:
+        changed = digests.join(spark.read.schema(digests.schema).parquet(f"{path}/_sources/{version - 1}"), digests.columns, "left_anti")
+    changed = materialize(changed.select("machineid"), "changed_machines")
     if changed.limit(1).count() > 0:
-        (current.join(small_side(changed), "machineid", "left_semi")
+        ids = small_side(changed)
+        (build_machine_log(*[t.join(ids, "machineid", "left_semi") for t in tables])
          .repartitionByRange("machineid", "datetime")
          .sortWithinPartitions("machineid", "datetime")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("machineid").parquet(path))
+        digests.write.mode("overwrite").parquet(f"{path}/_sources/{version}")
     return changed
 
 

@@ -12,8 +12,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetcast.operators import (audits, evaluation, explanations, precursors, scoring, survival, thresholds, topic,
-                                 training)
+from fleetcast.operators import (audits, evaluation, explanations, precursors, scoring, survival, thresholds,
+                                 timeline, topic, training)
 from fleetcast.operators import features as feat
 from fleetcast.operators import machine_log as ml
 from fleetcast.plans.runtime import materialize, scratch_path
@@ -193,6 +193,23 @@ def model_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
                                            _nodes(spark, folder))
 
 
+def fleet_alarm_timeline(spark: SparkSession, folder: str, threshold: float = scoring.THRESHOLD) -> DataFrame:
+    """Alarms and the failures that followed, by machine and day."""
+    series = materialize(machine_series(spark, folder), "series")
+    scored = materialize(scoring.score_training_set(
+        materialize(feat.training_set(series), "training_set"), _nodes(spark, folder)), "scored")
+    return timeline.fleet_alarm_timeline(series, scored, threshold)
+
+
+def retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain every machine, and put the better models into a copy of the folder's model store."""
+    path, store = scratch_path(spark, "machine_log"), scratch_path(spark, "model_store")
+    ml.store_machine_log(machine_log(spark, folder), path)
+    rows = materialize(feat.training_set(feat.machine_series(ml.read_machine_log(spark, path))), "training_set")
+    models.save_machine_models(_nodes(spark, folder), store)
+    return training.retrain_and_promote(rows, store)
+
+
 def fleet_latest_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Latest failure probability of every modelled machine."""
     series = materialize(machine_series(spark, folder), "series")

@@ -239,3 +239,38 @@ def test_every_machine_gets_a_model(spark):
     assert all(r.predicted == r.label for r in scored if r.machineid == 4)
     leaf = nodes.where("machine = 'Machine3'").first().leaf_value
     assert 1 / (1 + math.exp(-leaf)) == pytest.approx(0.75)
+
+
+def test_retraining_promotes_only_better_models(spark, sf001, tmp_path):
+    rows = jobs.training_table(spark, sf001)
+    ids = sorted(r[0] for r in rows.select("machineid").distinct().collect())
+    # The first machine's stored model is always wrong, the second's right as far as a constant can be; the others have none.
+    last = rows.where(F.col("machineid") == ids[0]).orderBy(F.desc("tick")).first().label
+    stored = [(f"Machine{m}", 0, 0, None, None, None, None, 9.0 if wrong else -9.0, None, 1.0)
+              for m, wrong in ((ids[0], not last), (ids[1], False), (777, True))]
+    store = f"{tmp_path}/models"
+    models.save_machine_models(spark.createDataFrame(stored, schemas.MODEL_NODES), store)
+    report = {r.machineid: r for r in training.retrain_and_promote(rows, store).collect()}
+    saved = {}
+    for r in models.load_model_nodes(spark, store).collect():
+        saved.setdefault(r.machine, []).append(tuple(r))
+    by_machine = {}
+    for r in rows.select("machineid", "tick", "label", *schemas.FEATURES).orderBy("tick").collect():
+        by_machine.setdefault(r.machineid, []).append(r)
+    assert set(report) == {m for m, some in by_machine.items() if len(some) > 4}
+    for m, r in report.items():
+        old = math.ceil(0.8 * len(by_machine[m]))
+        test = by_machine[m][old:]
+        train = [x for x in by_machine[m][:old] if x.tick + 84 < test[0].tick]
+        assert (r.train_rows, r.test_rows, r.test_positives) == (len(train), len(test), sum(x.label for x in test))
+        whole = [x.label for x in train if None not in x]
+        assert r.train_errors <= min(sum(whole), len(whole) - sum(whole))
+        assert (r.new_errors is None) == (not train)
+        assert r.promoted == (r.new_errors is not None and (r.stored_errors is None or r.stored_errors > r.new_errors))
+        own = next((s for s in stored if s[0] == f"Machine{m}"), None)
+        assert (r.stored_errors is None) == (own is None)
+        if not r.promoted:
+            assert saved.get(f"Machine{m}") == (own and [own])
+        elif own:
+            assert saved[own[0]] != [own]
+    assert saved["Machine777"] == [stored[2]] and any(r.promoted for r in report.values())

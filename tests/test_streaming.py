@@ -400,3 +400,30 @@ def test_warm_start_equals_an_uninterrupted_run(spark, odd, share):
     want = [r for r in scorer.read_output(spark, f"{base}/output").collect() if published[r.machine, r.instant, r.tick] > cut]
     assert sorted(map(str, got)) == sorted(map(str, want))
     assert bool(want) == (share != 1)
+
+
+def test_corrected_predictions_take_late_records_in_order(spark, odd):
+    """Against the live scorer's own state function on each machine's records in order of instant."""
+    from fleetcast.operators import corrections
+    from fleetcast.plans import stream_jobs
+    from fleetcast.streaming import state
+    records = messages.decode(spark.read.parquet(f"{odd}/sensor_messages.parquet"))
+    got = {(r.machine, r.instant): r for r in corrections.ordered_features(records.repartition(5), block_rows=150).collect()}
+    rows = records.withColumn("_us", F.unix_micros("instant")).withColumn("_pub", F.unix_micros("published_at")).toPandas()
+    rows = rows.sort_values(["_us", "_pub", "kafka_partition", "kafka_offset"]).drop_duplicates(["machine", "_us"])
+    rows["_pub"] = range(len(rows))
+    want = 0
+    for _, some in rows.groupby("machine"):
+        for r in state.advance(None, iter([some]))[1].to_dict("records"):
+            mine = got[r["machine"], datetime.datetime.fromtimestamp(r["_us"] / 1e6, datetime.timezone.utc).replace(tzinfo=None)]
+            assert [mine[c] for c in ("tick", *schemas.FEATURES)] == pytest.approx([r[c] for c in ("tick", *schemas.FEATURES)])
+            want += 1
+    assert len(got) == want
+    both = stream_jobs.correct_live_predictions(spark, odd).collect()
+    live = stream_jobs.stream_failure_predictions(spark, odd).count()
+    assert len(both) == want and sum(r.was_live for r in both) == live < want
+    late = records.join(topic_ops.acceptance(records).where("NOT accepted").groupBy("machine").agg(
+        F.min("instant").alias("late")), "machine").select("machine", "late").distinct().collect()
+    late = {r.machine: r.late for r in late}
+    early = [r for r in both if r.machine not in late or r.instant < late[r.machine]]
+    assert early and all(r.live_prediction == r.corrected_prediction for r in early)

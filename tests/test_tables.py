@@ -74,15 +74,27 @@ def test_refresh_equals_rebuild_and_touches_only_changed_machines(spark, odd):
     early = [df.where(F.col("datetime") < F.lit(cutoff))
              for df in (tel, raw.errors(), raw.maint(), raw.failures())]
     top = mach.agg(F.max("machineid")).first()[0]
-    snapshot = ml.build_machine_log(early[0], mach.where(F.col("machineid") != top), *early[1:])
     path = tempfile.mkdtemp(prefix="refresh-") + "/machine_log"
-    ml.store_machine_log(snapshot, path)
-    current = materialize(ml.build_machine_log(tel, mach, raw.errors(), raw.maint(),
-                                               raw.failures()))
-    changed = {r["machineid"] for r in ml.refresh_machine_log(current, path).collect()}
-    assert _sorted(ml.read_machine_log(spark, path).collect()) == _sorted(current.collect())
+    earlier = early[0], mach.where(F.col("machineid") != top), *early[1:]
+    ml.store_machine_log(ml.build_machine_log(*earlier), path)
+    ml.note_sources(*earlier, path)
+    tables_now = [tel, mach, raw.errors(), raw.maint(), raw.failures()]
+    changed = {r["machineid"] for r in ml.refresh_machine_log(*tables_now, path).collect()}
+    assert _sorted(ml.read_machine_log(spark, path).collect()) == _sorted(ml.build_machine_log(*tables_now).collect())
     assert changed
-    assert ml.refresh_machine_log(current, path).count() == 0
+    assert ml.refresh_machine_log(*tables_now, path).count() == 0
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet") and "_sources" not in d}
+
+    # One late event of one machine: only that machine's rows are read and written again.
+    before = files()
+    reading = ml.read_machine_log(spark, path).where("error1 = 0").first()
+    late = spark.createDataFrame([(reading.datetime, reading.machineid, "error1")], schemas.ERRORS)
+    tables_now[2] = tables_now[2].union(late)
+    assert [r[0] for r in ml.refresh_machine_log(*tables_now, path).collect()] == [reading.machineid]
+    assert {os.path.basename(os.path.dirname(f)) for f in before ^ files()} == {f"machineid={reading.machineid}"}
+    assert _sorted(ml.read_machine_log(spark, path).collect()) == _sorted(ml.build_machine_log(*tables_now).collect())
 
 
 def test_series_csv_round_trip_is_exact(spark, odd):
