@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcast.llm.common import broadcast_if_small, mix64, read_documents, shingle_sets, text_blocks
@@ -35,7 +35,9 @@ SIMILARITY_PERCENT = 80
 BLOCK_SETS = 1_000
 BLOCK_TEXT_BYTES = 16 << 20
 
-_SIGN = np.uint64(1 << 63)
+# Marks in more than this part of the sampled sets are left out of the shuffle that counts the others.
+COMMON_PART = 1 / 100
+SAMPLED_PART = 1 / 64
 
 
 def set_key(shingles: np.ndarray) -> tuple[int, int]:
@@ -45,9 +47,9 @@ def set_key(shingles: np.ndarray) -> tuple[int, int]:
 
 
 def shingle_marks(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, key_a, key_b``, ``first`` (how many shingles come first) and ``marks``: the
-    shingles below a fixed part of all hashes, twice the part that may differ, and at least
-    ``first`` of them."""
+    """``doc_id, n_shingles, key_a, key_b``, ``first`` (how many shingles come first), ``marks`` and their number
+    ``held``: half of the bits of the shingles below a fixed part of all hashes, twice the part that may differ, and of
+    at least ``first`` of them. Different shingles with one mark only make more sets candidates."""
     part = np.uint64(min(2 ** 64 - 1, 2 * (100 - percent) * 2 ** 64 // 100))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,25 +62,40 @@ def shingle_marks(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     first.append(len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0)
                     marks.append(s[:max(first[-1], int(np.searchsorted(s, part)))])
                 offsets = np.cumsum([0, *map(len, marks)], dtype=np.int32)
-                values = (np.concatenate(marks) ^ _SIGN).view(np.int64)
+                values = (np.concatenate(marks) >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[at:at + len(texts)], pa.array(n, pa.int64()),
                      pa.array([a for a, _ in keys], pa.int64()), pa.array([b for _, b in keys], pa.int64()),
-                     pa.array(first, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-                    names=["doc_id", "n_shingles", "key_a", "key_b", "first", "marks"])
+                     pa.array(first, pa.int64()), pa.array(np.diff(offsets)),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
+                    names=["doc_id", "n_shingles", "key_a", "key_b", "first", "held", "marks"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "doc_id long, n_shingles long, key_a long, key_b long, first long, marks array<long>")
+        read, "doc_id long, n_shingles long, key_a long, key_b long, first long, held int, marks array<int>")
+
+
+def common_marks(marks: DataFrame, n_sets: int) -> DataFrame:
+    """``mark, sets`` of the marks that a large part of all sets have, with the number of sampled sets that have them. As a
+    set has few marks, these are few however many sets there are."""
+    sampled = marks.filter(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < int(SAMPLED_PART * (1 << 20)))
+    least = max(8, int(COMMON_PART * SAMPLED_PART * n_sets))
+    return materialize(sampled.groupBy("mark").agg(F.count("*").alias("sets")).filter(F.col("sets") >= least), "common-marks")
 
 
 def families(sets: DataFrame) -> DataFrame:
     """``doc_id, family`` of the different sets that share a first shingle with another one."""
-    shingles = sets.select("doc_id", "first", F.size("marks").alias("held"), F.explode("marks").alias("mark"))
-    shared = shingles.groupBy("mark").agg(F.count("*").alias("sets")).filter("sets > 1")
-    # Shingles of one set only come first in the order and match nothing.
-    rest = (shingles.join(shared, "mark").groupBy("doc_id", "first", "held")
-            .agg(F.sort_array(F.collect_list(F.struct("sets", "mark"))).alias("marks"))
-            .withColumn("room", F.expr("int(first - held + size(marks))")).filter("room > 0")
+    marks = sets.select("doc_id", F.explode("marks").alias("mark"))
+    common = broadcast_if_small(common_marks(marks, sets.count()), 16)
+    # One shuffle by mark counts its sets and keeps the marks of several ones; the others come first in the order and
+    # match nothing. Common marks are known to be shared. They come last, whatever their exact numbers.
+    counted = (marks.join(common, "mark", "left_anti")
+               .withColumn("sets", F.count("*").over(Window.partitionBy("mark"))).filter("sets > 1"))
+    shared = counted.union(marks.join(common, "mark").select("doc_id", "mark", F.col("sets") + (1 << 40)))
+    # An id given to several texts keeps all of their shared marks.
+    own = sets.groupBy("doc_id").agg(F.count("*").alias("texts"), F.min(F.col("first") - F.col("held")).alias("less"))
+    rest = (shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("sets", "mark"))).alias("marks"))
+            .join(own, "doc_id")
+            .withColumn("room", F.expr("int(size(marks) + if(texts = 1, less, 0))")).filter("room > 0")
             .select("doc_id", F.explode(F.slice("marks", F.lit(1), F.col("room"))).alias("m"))
             .select("doc_id", "m.mark"))
     rest = materialize(rest, "firsts")
@@ -187,8 +204,11 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY
     key = ["n_shingles", "key_a", "key_b"]
     groups = materialize(marks.filter("n_shingles > 0").groupBy(*key)
                          .agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies")), "groups")
-    leaders = marks.join(groups.drop("copies").withColumnRenamed("leader", "doc_id"), [*key, "doc_id"], "left_semi")
-    leaders = leaders.dropDuplicates([*key, "doc_id"])
+    # Only one row of each set goes on. The others are few or many, but their marks are never shuffled to find them.
+    repeated = materialize(marks.select(*key, "doc_id").join(groups.filter("copies > 1"), key).filter("doc_id <> leader")
+                           .select(*key, "doc_id").distinct(), "repeated")
+    leaders = marks.filter("n_shingles > 0 and doc_id is not null").join(
+        broadcast_if_small(repeated, 40), [*key, "doc_id"], "left_anti")
     family = materialize(families(leaders), "families")
     sizes = groups.select(F.col("leader").alias("doc_id"), "key_a", (F.col("n_shingles") * 8).alias("bytes"), "copies")
     members = materialize(family.join(sizes, "doc_id"), "members")
