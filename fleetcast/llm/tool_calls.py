@@ -10,6 +10,8 @@ call's result. Nothing is grouped by conversation, so one conversation may hold
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,15 +27,32 @@ _MESSAGE = ("tool_calls array<struct<id: string, name: string, arguments: string
             "content string")
 
 
+def has_type(value: object, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, TYPES[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
+def same(a: object, b: object) -> bool:
+    """Equality of JSON values: 1 equals 1.0, but not true."""
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(same(v, b[k]) for k, v in a.items())
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(map(same, a, b))
+    return isinstance(a, bool) == isinstance(b, bool) and a == b
+
+
 def schema_errors(value: object, schema: dict, at: str = "arguments") -> list[str]:
-    """Where ``value`` departs from a JSON schema of types, enum, required, properties,
+    """Where ``value`` departs from a JSON schema of type (one or a list), enum, required, properties,
     additionalProperties and items. References to results fit every schema."""
     if isinstance(value, dict) and list(value) == ["$result"]:
         return []
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{at}: not of type {kind}"]
-    errors = [f"{at}: not one of the allowed values"] if value not in schema.get("enum", [value]) else []
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(has_type(value, k) for k in kinds):
+        return [f"{at}: not of type {' or '.join(kinds)}"]
+    allowed = schema.get("enum", [value])
+    errors = [] if any(same(value, v) for v in allowed) else [f"{at}: not one of the allowed values"]
     if isinstance(value, dict):
         known = schema.get("properties", {})
         errors += [f"{at}.{k}: missing" for k in schema.get("required", []) if k not in value]
@@ -47,36 +66,71 @@ def schema_errors(value: object, schema: dict, at: str = "arguments") -> list[st
     return errors
 
 
+def escape_halves(text: str) -> str:
+    r"""Halves of surrogate pairs, which JSON may hold as ``\ud800`` but UTF-8 can't, as such escapes."""
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", text)
+
+
 def canonical(value: object) -> str:
     """JSON with sorted names and no white space, the same for equal values."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return escape_halves(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
+
+
+def read_json(text: str) -> object:
+    """The value of a JSON text. ValueError if it is none, or has numbers too large for a double."""
+    def number(digits: str) -> float:
+        if not math.isfinite(float(digits)):
+            raise ValueError(digits)
+        return float(digits)
+
+    try:
+        return json.loads(text, parse_float=number, parse_constant=number)
+    except RecursionError as e:
+        raise ValueError("nested too deeply") from e
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """``conv_id, call_id, level``: 0 for calls that refer to no other call, else one more than the highest level
-    they refer to. Calls that wait for one another, or for such calls, have none."""
-    links = (calls.select("conv_id", "call_id", F.explode("refers_to").alias("ref")).distinct()
-             .join(calls.select("conv_id", F.col("call_id").alias("ref")).distinct(), ["conv_id", "ref"]))
-    links = materialize(links, "references")
-    waiting = links.groupBy("conv_id", "call_id").agg(F.count("*").alias("refs"))
-    done = materialize(calls.select("conv_id", "call_id").distinct()
-                       .join(waiting, ["conv_id", "call_id"], "left_anti").withColumn("level", F.lit(0)), "levels")
-    last = done
-    while not last.isEmpty():
-        known = links.join(done.withColumnRenamed("call_id", "ref"), ["conv_id", "ref"])
-        ready = (known.groupBy("conv_id", "call_id").agg(F.count("*").alias("n"), (F.max("level") + 1).alias("level"))
-                 .join(waiting, ["conv_id", "call_id"]).filter("n = refs").select("conv_id", "call_id", "level"))
-        last = materialize(ready.join(done, ["conv_id", "call_id"], "left_anti"), "levels")
-        done = done.union(last)
-    return done
+    """``conv_id, call_id, level`` of the calls that need a later call's result, directly or through others.
+
+    All other calls stand behind everything that they refer to, however long their chains are, and aren't returned:
+    their level is 0. The calls returned are taken in rounds, each of which joins only the calls
+    that the round before it finished. Calls that wait for one another, or for such calls, have a null level.
+    """
+    key = ["conv_id", "call_id"]
+    place = F.struct("turn", "place")
+    asked = calls.groupBy("conv_id", F.col("call_id").alias("ref")).agg(F.min(place).alias("first"))
+    links = materialize(
+        calls.select(*key, place.alias("at"), F.explode("refers_to").alias("ref")).join(asked, ["conv_id", "ref"])
+        .groupBy(*key, "ref").agg(F.max(F.col("first") >= F.col("at")).alias("forward")), "references")
+
+    found = materialize(links.filter("forward").select(*key).distinct(), "late-calls")
+    late = found
+    while not found.isEmpty():
+        behind = links.join(found.withColumnRenamed("call_id", "ref"), ["conv_id", "ref"]).select(*key).distinct()
+        found = materialize(behind.join(late, key, "left_anti"), "late-calls")
+        late = materialize(late.union(found), "late-calls") if not found.isEmpty() else late
+
+    # Links between late calls that still wait, and the calls that wait for nothing any more.
+    waiting = links.join(late, key, "left_semi").join(late.withColumnRenamed("call_id", "ref"), ["conv_id", "ref"], "left_semi")
+    waiting = materialize(waiting.select(*key, "ref"), "waiting")
+    ready, level = materialize(late.join(waiting, key, "left_anti"), "ready"), 1
+    levels = ready.withColumn("level", F.lit(level))
+    while not ready.isEmpty():
+        left = materialize(waiting.join(ready.withColumnRenamed("call_id", "ref"), ["conv_id", "ref"], "left_anti")
+                           .select(*key, "ref"), "waiting")
+        ready = materialize(waiting.select(*key).distinct().join(left, key, "left_anti"), "ready")
+        waiting, level = left, level + 1
+        if not ready.isEmpty():
+            levels = materialize(levels.union(ready.withColumn("level", F.lit(level))), "levels")
+    return levels.union(waiting.select(*key, F.lit(None).cast("int").alias("level")).distinct())
 
 
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row for each tool call, and for each result that no call asked for.
 
     ``messages`` has ``conv_id, turn, role, text``; other columns are ignored. Returns ``conv_id, level`` and
-    ``turn`` and ``place`` (in this order, each call follows those it refers to), ``call_id, name, status, errors``
-    and ``json``, the call with its result. ``status`` is the first that holds of ``unasked`` (a result without a
+    ``turn`` and ``place`` (in this order, each call follows those it refers to; ``level`` is 0 where turn and place
+    alone do that, and null for calls without an id), ``call_id, name, status, errors`` and ``json``, the call with its result. ``status`` is the first that holds of ``unasked`` (a result without a
     call), ``repeated`` (the id was used before in the conversation), ``cyclic``, ``invalid`` (arguments against the
     schema, an unknown tool or a reference to no call), ``unanswered`` and ``ok``. Of several results to one id, the
     first counts. Messages that aren't such JSON, or are null, hold no calls. Ids that are null match nothing.
@@ -97,10 +151,13 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
                .join(first.select("conv_id", F.col("call_id").alias("ref")), ["conv_id", "ref"], "left_anti")
                .groupBy("conv_id", "call_id").agg(F.sort_array(F.collect_set("ref")).alias("unknown")))
     key = ["conv_id", "call_id"]
-    linked = (calls.join(first, key, "left").join(call_levels(calls), key, "left").join(unknown, key, "left")
+    late = call_levels(calls.filter("call_id is not null")).withColumn("late", F.lit(True))
+    in_place = F.expr("place is not null and call_id is not null and late is null")
+    linked = (calls.join(first, key, "left").join(late, key, "left").join(unknown, key, "left")
               .join(results.hint("shuffle_hash"), key, "full")
-              .select("conv_id", "level", F.coalesce("turn", "result_turn").alias("turn"), "place", "call_id", "name", "arguments",
-                      "result", F.col("result_turn").isNotNull().alias("answered"), "unknown",
+              .select("conv_id", F.when(in_place, 0).otherwise(F.col("level")).alias("level"), "late",
+                      F.coalesce("turn", "result_turn").alias("turn"), "place", "call_id", "name", "arguments", "result",
+                      F.col("result_turn").isNotNull().alias("answered"), "unknown",
                       (F.struct("turn", "place") != F.col("first")).alias("repeated")))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +167,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
                 asked = r["place"] is not None
                 errors = [f"arguments: no call {u}" for u in r["unknown"] or []]
                 try:
-                    arguments = json.loads(r["arguments"] or "null")
+                    arguments = read_json(r["arguments"] or "null")
                 except ValueError:
                     arguments, errors = r["arguments"], [*errors, "arguments: not JSON"]
                 if r["name"] not in schemas:
@@ -118,13 +175,13 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
                 else:
                     errors += schema_errors(arguments, schemas[r["name"]])
                 status = ("unasked" if not asked else "repeated" if r["repeated"] else
-                          "cyclic" if r["level"] is None and r["call_id"] is not None else "invalid" if errors else
+                          "cyclic" if r["late"] and r["level"] is None else "invalid" if errors else
                           "ok" if r["answered"] else "unanswered")
                 call = {"id": r["call_id"], "name": r["name"], "arguments": arguments} if asked else {"id": r["call_id"]}
                 if r["answered"]:
                     call["result"] = r["result"]
                 out.append({**{k: r[k] for k in ("conv_id", "level", "turn", "place", "call_id", "name")},
-                            "status": status, "errors": errors if asked else [], "json": canonical(call)})
+                            "status": status, "errors": [escape_halves(e) for e in errors] if asked else [], "json": canonical(call)})
             yield pa.RecordBatch.from_pylist(out, schema=layout)
 
     types = linked.select("conv_id", "turn").schema
