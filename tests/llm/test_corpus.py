@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import zlib
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.llm import (exact_dedup, language, mixing, pieces, set_join, sharding, sketches, token_shards,
                            tool_calls, toxicity)
+from fleetcast.plans.runtime import materialize
 
 
 def by_id(df):
@@ -169,12 +171,33 @@ def test_toxicity_on_held_out_documents(spark, data_root, odd_docs):
     rows = toxicity.score_toxicity(docs.join(labels, "doc_id"), model).select("toxic", "predicted").collect()
     seen = Counter((r.toxic, r.predicted) for r in rows)
     assert seen[1, 1] > 0.85 * (seen[1, 1] + seen[1, 0]) and seen[0, 1] < 0.02 * (seen[0, 0] + seen[0, 1])
-    x = model.vectorize([r.text for r in docs.limit(200).collect()])
-    cosine, _ = model.neighbours(x)
-    assert np.allclose(cosine, -np.sort(-(x @ model.vectors.T), 1)[:, :toxicity.NEIGHBOURS], atol=1e-5)
+    texts = [r.text or "" for r in docs.limit(200).collect()]
+
+    def dense(counts):
+        found = np.zeros((len(counts), len(model.idf)))
+        for row, c in zip(found, counts):
+            terms, weights = model.weigh(c)
+            row[terms] = weights
+        return found
+
+    cosines = dense(model.vocabulary.count(texts)) @ dense(model.examples).T
+    cosine, who = model.nearest(texts)
+    assert np.allclose(cosine, -np.sort(-cosines, 1)[:, :toxicity.NEIGHBOURS]) and np.allclose(cosine, np.take_along_axis(cosines, who, 1))
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(odd_docs, model).collect())
 
 
+def test_labelled_rows_given_twice_change_no_score(spark, tmp_path):
+    # Made-up texts: the toxic ones hold one of many telling words.
+    docs = spark.range(400).selectExpr("id doc_id", "if(id % 4 = 0, 'vile' || chr(97 + id % 3) || ' ', 'kind ') || 'words' text")
+    labels = spark.range(400).selectExpr("id doc_id", "int(id % 4 = 0) toxic")
+    labels.write.parquet(f"{tmp_path}/once/labels.parquet")
+    labels.union(labels).write.parquet(f"{tmp_path}/twice/labels.parquet")
+    scores = [{r.text: r.score for r in toxicity.score_toxicity(docs, toxicity.learn_toxicity(
+        toxicity.labelled_documents(spark, f"{tmp_path}/{name}", docs))).select("text", "score").distinct().collect()} for name in ("once", "twice")]
+    assert scores[0] == scores[1] and len(scores[0]) == 4
+    assert all((score > 0.5) == text.startswith("vile") for text, score in scores[0].items())
+
+
 def test_sketches_recover_the_differing_paragraphs():
     old = [" ".join(f"w{i * k % 97}" for i in range(n)) for k, n in [(3, 400), (5, 0), (7, 30), (11, 900)]]
     new = [old[0], "new text", old[2] + "\nmore", "other words " * 5]
@@ -243,6 +266,41 @@ def test_tool_calls(spark):
     assert found[8, "e"].errors == ["arguments.x: missing", "arguments.y: unknown"]
 
 
+def test_long_chains_of_tool_calls_need_no_rounds(spark, monkeypatch):
+    # Made-up calls: each refers to the one before it; in conversation 2, the first five also wait for a later one.
+    def chain(conv, n, late=()):
+        for i in range(n):
+            refs = [i - 1] * (i > 0) + [n - 1 + 10] * (i in late)
+            arguments = ", ".join(f'"x{k}": {{"$result": "c{r}"}}' for k, r in enumerate(refs))
+            yield conv, i, "assistant", f'{{"tool_calls": [{{"id": "c{i}", "name": "f", "arguments": {{{arguments}}}}}]}}'
+    last = (2, 99, "assistant", '{"tool_calls": [{"id": "c14", "name": "f", "arguments": {}}]}')
+    written = []
+    monkeypatch.setattr(tool_calls, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+
+    def link(rows):
+        written.clear()
+        found = tool_calls.link_tool_calls(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), {"f": {}})
+        return sorted((r.level, r.turn, r.call_id) for r in found.collect() if r.status == "unanswered")
+
+    assert link([*chain(1, 10_000)]) == [(0, i, f"c{i}") for i in range(10_000)] and len(written) < 10
+    assert link([*chain(2, 5, late=[2]), last]) == [(0, 0, "c0"), (0, 1, "c1"), (0, 99, "c14"), (1, 2, "c2"), (2, 3, "c3"), (3, 4, "c4")]
+    assert link([]) == []
+
+
+def test_odd_arguments_of_tool_calls(spark):
+    # Made-up arguments: half a surrogate pair, a number beyond doubles, deep nesting.
+    arguments = [r'{"a": "\ud800", "\udfff": 1}', '{"a": 1e999}', '{"a": NaN}', "[" * 200_000, '{"a": null}', '{"a": 2}']
+    rows = [(1, i, "assistant", json.dumps({"tool_calls": [{"id": str(i), "name": "f", "arguments": a}]})) for i, a in enumerate(arguments)]
+    schema = {"f": {"type": "object", "additionalProperties": False, "properties": {"a": {"type": ["string", "null"]}}}}
+    got = {r.turn: r for r in tool_calls.link_tool_calls(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), schema).collect()}
+    assert json.loads(got[0].json)["arguments"] == json.loads(arguments[0])
+    assert got[0].errors == [r"arguments.\udfff: unknown"]
+    assert all(got[i].errors[0] == "arguments: not JSON" for i in (1, 2, 3))
+    assert got[4].errors == [] and got[5].errors == ["arguments.a: not of type string or null"]
+    assert tool_calls.schema_errors(True, {"enum": [1]}) and not tool_calls.schema_errors(1.0, {"enum": [1], "type": "integer"})
+
+
 def test_empty_tables(spark, no_docs, tmp_path):
     assert sharding.write_shards(no_docs, 4, f"{tmp_path}/s").count() == 0
     assert exact_dedup.mark_copies(no_docs).count() == 0
