@@ -3,7 +3,7 @@ and vectorised word hashing over Arrow string columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,12 @@ def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
+def with_given_columns(docs: DataFrame, added: Iterable[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``change(docs)`` with the columns of ``docs`` as given, also those named like one that ``change`` adds."""
+    aside = {c: f"_given_{c}" for c in docs.columns if c in added}
+    return change(docs.withColumnsRenamed(aside)).select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
+
+
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive slices of a string column (nulls as empty texts) of about ``limit`` bytes,
     each with the position of its first text. A longer text is a slice of its own."""

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetcast.llm.common import read_documents
+from fleetcast.llm.common import read_documents, with_given_columns
 from fleetcast.plans.runtime import materialize
 
 # Different texts that one bucket of the index may hold.
@@ -63,6 +63,10 @@ def bucket_directory(keys: DataFrame, capacity: int = BUCKET_CAPACITY) -> tuple[
     return directory, depth
 
 
+# Columns that marking adds to the documents.
+ADDED = ("keep_id", "group_size", "kept", "text_sha256")
+
+
 def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 capacity: int = BUCKET_CAPACITY) -> DataFrame:
     """The index of ``docs``' different texts, written to the shared folder in key order.
@@ -98,10 +102,9 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     kept only where its whole group has none.
     """
     index = build_index(docs, id_column, text_column, capacity)
-    added = ["keep_id", "group_size", "kept", "text_sha256"]
     body = normalized(F.col(text_column))
     own = docs.select(F.xxhash64(body).alias("_hash"), F.sha2(body, 256).alias("_sha"),
-                      *[c for c in docs.columns if c not in added])
+                      *[c for c in docs.columns if c not in ADDED])
     found = index.select(F.col("hash").alias("_hash"), F.col("text_sha256").alias("_sha"),
                          "keep_id", "group_size")
     return (own.join(found, ["_hash", "_sha"])
@@ -112,7 +115,7 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row (the smallest id) of each group of equal texts, columns as given."""
-    return mark_copies(docs, id_column, text_column).filter("kept").select(*docs.columns)
+    return with_given_columns(docs, ADDED, lambda docs: mark_copies(docs, id_column, text_column).filter("kept"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetcast.llm.common import WHITE_SPACE, broadcast_if_small, read_documents
+from fleetcast.llm.common import WHITE_SPACE, broadcast_if_small, read_documents, with_given_columns
 from fleetcast.plans.runtime import materialize
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -58,6 +58,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
             .select("source", "source_size", F.least("most", F.expr("level * weight")).alias("target")))
 
 
+# Columns that a mix adds to its documents.
+ADDED = ("size", "source_size", "target", "copies")
+
+
 def pareto_rank(id_column: str, inclusion: Column, seed: int) -> Column:
     """Random odds over inclusion odds, as a value from 0 to 1 that keeps their order. The random
     number is a hash of the id, so the rank doesn't depend on where or when a row is read."""
@@ -118,8 +122,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     documents once more. Rows without words are never sampled. Rows that repeat an id and
     size are taken alike. An empty table gives an empty mix.
     """
-    added = ["size", "source_size", "target", "copies"]
-    sized = docs.drop(*added).withColumn("size", word_count(F.col("text")))
+    sized = docs.drop(*ADDED).withColumn("size", word_count(F.col("text")))
     sizes = materialize(sized.select("doc_id", "source", "size"), "sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     rules = sampling_rules(sizes, source_targets(totals, weights, total_share, most), seed)
@@ -135,9 +138,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
 
 def repeat_to_mix(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as the mix takes it, columns as given."""
-    taken = mix_sources(docs, **options).filter("copies > 0")
-    return (taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-            .select(*docs.columns))
+    def repeat(docs: DataFrame) -> DataFrame:
+        taken = mix_sources(docs, **options).filter("copies > 0")
+        return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+
+    return with_given_columns(docs, ADDED, repeat)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

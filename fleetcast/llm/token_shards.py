@@ -58,6 +58,8 @@ class WaveletMatrix:
 
     @staticmethod
     def build(ids: np.ndarray) -> WaveletMatrix:
+        if len(ids) and int(ids.max()) >= 1 << PLANES:
+            raise ValueError(f"ids must be below {1 << PLANES}")
         ids, planes = ids.astype(np.uint16), []
         for bit in range(PLANES - 1, -1, -1):
             ones = (ids >> np.uint16(bit) & np.uint16(1)).astype(bool)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm.common import read_documents, text_blocks
+from fleetcast.llm.common import read_documents, text_blocks, with_given_columns
 from fleetcast.plans.runtime import materialize
 
 # Labelled documents of each label that are kept as examples: the bound of what is learnt from.
@@ -38,6 +38,9 @@ COMMON_WEIGHT = 6.0
 # Least evidence (log-likelihood ratio, chi-squared with one degree) for a term to count.
 LEAST_EVIDENCE = 15.0
 
+# Columns that scoring adds to the documents.
+ADDED = {"score": "double", "predicted": "int", "neighbours": "array<long>", "closeness": "array<double>"}
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 # Numbers of a text's terms, ascending, with how often it has them.
@@ -221,8 +224,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Columns of these names are replaced. The whole text counts; null counts as empty, and a text
     without a telling term is scored as such examples are labelled.
     """
-    added = {"score": "double", "predicted": "int", "neighbours": "array<long>", "closeness": "array<double>"}
-    docs = docs.drop(*added)
+    docs = docs.drop(*ADDED)
     kept, text_at = docs.columns, docs.columns.index("text")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -237,10 +239,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(at, len(texts)).columns, pa.array(score), pa.array((score >= 0.5).astype(np.int32)),
                      pa.array(list(near), pa.list_(pa.int64())), pa.array(list(cosine), pa.list_(pa.float64()))],
-                    names=[*kept, *added])
+                    names=[*kept, *ADDED])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(read, schema + "".join(f", {n} {t}" for n, t in added.items()))
+    return docs.mapInArrow(read, schema + "".join(f", {n} {t}" for n, t in ADDED.items()))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` without those that are more likely than not to be labelled toxic, columns as given."""
+    return with_given_columns(docs, ADDED, lambda docs: score_toxicity(docs, model).filter("predicted = 0"))
 
 
 def held_out(id_column: str = "doc_id"):

@@ -64,6 +64,7 @@ def test_mix_meets_targets(odd_docs):
     assert max(levels.values()) == pytest.approx(min(levels.values()))
     for s in target:
         assert target[s] <= 2 * size[s] + 1e-6
+        assert abs(taken[s] - target[s]) <= max(r["size"] for r in rows if r.source == s)
     assert Counter(r.doc_id for r in mixing.repeat_to_mix(odd_docs).collect()) == Counter(
         {r.doc_id: r.copies for r in rows if r.copies})
 
@@ -133,6 +134,8 @@ def test_wavelet_matrix():
     ids = np.random.default_rng(1).choice([0, 2, 5, 49_407, 65_535], 3_000)
     matrix = token_shards.WaveletMatrix.from_bytes(3_000, token_shards.WaveletMatrix.build(ids).to_bytes())
     assert (matrix.ids() == ids).all()
+    with pytest.raises(ValueError):
+        token_shards.WaveletMatrix.build(np.array([65_536]))
     assert [matrix.access(i) for i in range(0, 3_000, 97)] == ids[::97].tolist()
     for token in (0, 5, 65_535, 7):
         places = np.flatnonzero(ids == token)
@@ -301,6 +304,15 @@ def test_odd_arguments_of_tool_calls(spark):
     assert tool_calls.schema_errors(True, {"enum": [1]}) and not tool_calls.schema_errors(1.0, {"enum": [1], "type": "integer"})
 
 
+def test_stages_keep_columns_named_like_their_own(odd_docs):
+    names = ["size", "target", "copies", "kept", "group_size", "score", "predicted"]
+    docs = odd_docs.withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    model = toxicity.learn_toxicity(odd_docs.limit(0).withColumn("toxic", F.lit(1)))
+    for kept in (mixing.repeat_to_mix(docs), exact_dedup.drop_copies(docs), toxicity.drop_toxic(docs, model)):
+        rows = kept.collect()
+        assert kept.columns == docs.columns and rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+
+
 def test_empty_tables(spark, no_docs, tmp_path):
     assert sharding.write_shards(no_docs, 4, f"{tmp_path}/s").count() == 0
     assert exact_dedup.mark_copies(no_docs).count() == 0
