@@ -15,8 +15,7 @@ from fleetcast.plans.runtime import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely than not to be labelled toxic go."""
-    model = toxicity.learn_toxicity(toxicity.labelled_documents(spark, folder, docs))
-    return toxicity.score_toxicity(docs, model).filter("predicted = 0").select(*docs.columns)
+    return toxicity.drop_toxic(docs, toxicity.learn_toxicity(toxicity.labelled_documents(spark, folder, docs)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
