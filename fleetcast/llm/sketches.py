@@ -13,23 +13,25 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.llm.common import mix64, read_documents, text_blocks, utf8_bytes, word_hashes
-from fleetcast.plans.runtime import materialize
 
 # Sizes that a sketch may have, so that most versions of a text have one size; and its cells for each digest, at least.
 SIZES = 3 * np.ceil(2 * 1.5 ** np.arange(50)).astype(np.int64)
 CELLS_PER_DIGEST = 1.4
 CUT_EVERY = 8  # words, on average
 PARTITION_BYTES = 16 << 20
+MOST_RANGES = 20_000
 
 _U = np.uint64
 
@@ -229,64 +231,56 @@ RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string,
           "near_edited double, near_next double, removed array<long>, added array<long>")
 
 
+def id_ranges(docs: DataFrame, parts: int) -> DataFrame:
+    """``docs`` with ``part``: the number of its range of ids, of about equal numbers of rows, the highest ids first.
+    Null ids are behind all others."""
+    bounds = docs.select(F.col("doc_id").cast("double").alias("at")).approxQuantile(
+        "at", [i / parts for i in range(1, parts)], 1 / (4 * parts)) if parts > 1 else []
+    # A bound of 0 beside the others keeps the least number of ranges that a bucketizer takes.
+    splits = [-math.inf, *sorted({0.0, *bounds}), math.inf]
+    ranges = Bucketizer(splits=splits, inputCol="at", outputCol="range")
+    at = F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf))
+    return (ranges.transform(docs.withColumn("at", at))
+            .withColumn("part", (len(splits) - 2 - F.col("range")).cast("int")).drop("at", "range"))
+
+
 def compare_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprint each text of ``docs`` (``doc_id, text``; null as empty) and its edited version, in which the
     second half is replaced by the beginning of the next document's text.
 
     The next document has the next smaller id; after the smallest comes the largest. Rows with one id follow
-    one another by text; a single row follows itself. Each task takes a range of ids and returns its
-    first and last texts beside its results; these few are joined to finish the last row of each range.
+    one another by text; a single row follows itself. Each task takes a range of ids, behind which
+    stands a copy of the first row of the range after it.
     """
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    names = [f.split()[0] for f in RESULT.split(", ")]
+    docs = id_ranges(docs, int(min(max(1, total // PARTITION_BYTES), MOST_RANGES)))
+
+    # The first row of each range: one text for each range, found by its id.
+    tops = docs.groupBy("part").agg(F.max("doc_id").alias("top"))
+    parts = sorted(r.part for r in tops.collect())
+    before = docs.sparkSession.createDataFrame(list(zip(parts, parts[-1:] + parts[:-1])), "part int, part_before int")
+    tops = tops.join(F.broadcast(before), "part").withColumnRenamed("part", "top_part")
+    first = (docs.join(F.broadcast(tops), (F.col("part") == F.col("top_part")) & F.col("doc_id").eqNullSafe(F.col("top")))
+             .groupBy("part_before").agg(F.max("text").alias("text")))
+    rows = (docs.select("part", F.lit(False).alias("copied"), "doc_id", "text")
+            .union(first.select("part_before", F.lit(True), F.lit(None).cast("long"), "text"))
+            .repartitionById(max(parts, default=0) + 1, "part")
+            .sortWithinPartitions("copied", F.desc("doc_id"), F.desc("text")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: tuple[int, str] | None = None
-
-        def edge(kind: str, row: tuple[int, str]) -> pa.RecordBatch:
-            empty = {n: [None] for n in names[1:]}
-            return pa.RecordBatch.from_pydict({"doc_id": [row[0]], **empty, "edge": [kind], "text": [row[1]]}, schema=layout)
-
+        ids, texts = [], []
         for batch in batches:
             for at, block in text_blocks(batch.column(1)):
-                ids = batch.column(0)[at:at + len(block)].to_pylist()
-                texts = block.to_pylist()
-                if held is None:
-                    yield edge("first", (ids[0], texts[0]))
-                else:
-                    ids, texts = [held[0], *ids], [held[1], *texts]
-                held = ids[-1], texts[-1]
+                ids += batch.column(0)[at:at + len(block)].to_pylist()
+                texts += block.to_pylist()
                 if len(ids) > 1:
-                    rows = {"doc_id": ids[:-1], **compare(texts[:-1], texts[1:])}
-                    none = [None] * (len(ids) - 1)
-                    yield pa.RecordBatch.from_pydict({**rows, "edge": none, "text": none}, schema=layout)
-        if held is not None:
-            yield edge("last", held)
+                    yield pa.RecordBatch.from_pydict({"doc_id": ids[:-1], **compare(texts[:-1], texts[1:])}, schema=layout)
+                ids, texts = ids[-1:], texts[-1:]
 
     types = {"long": pa.int64(), "string": pa.string(), "double": pa.float64(), "array<long>": pa.list_(pa.int64())}
-    layout = pa.schema([(n, types[t]) for n, t in (f.split() for f in f"{RESULT}, edge string, text string".split(", "))])
-    ranged = (docs.select(F.col("doc_id").cast("long"), "text")
-              .repartitionByRange(max(1, total // PARTITION_BYTES), F.desc("doc_id"))
-              .sortWithinPartitions(F.desc("doc_id"), F.desc("text")))
-    done = materialize(ranged.mapInArrow(read, RESULT + ", edge string, text string")
-                       .withColumn("part", F.spark_partition_id()), "compared")
-
-    # Which range follows which one: few numbers, one for each range that has rows.
-    parts = [r.part for r in done.filter("edge = 'first'").select("part").orderBy("part").collect()]
-    order = docs.sparkSession.createDataFrame(
-        list(zip(parts, parts[1:] + parts[:1])), "last_part int, first_part int")
-    last = done.filter("edge = 'last'").select("doc_id", F.col("text").alias("own"), F.col("part").alias("last_part"))
-    first = done.filter("edge = 'first'").select(F.col("text").alias("following"), F.col("part").alias("first_part"))
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, own, following = (c.to_pylist() for c in batch.columns)
-            if ids:
-                yield pa.RecordBatch.from_pydict({"doc_id": ids, **compare(own, following)},
-                                                 schema=pa.schema([layout.field(n) for n in names]))
-
-    seams = last.join(order, "last_part").join(first, "first_part").select("doc_id", "own", "following")
-    return done.filter("edge is null").select(*names).union(seams.mapInArrow(finish, RESULT))
+    layout = pa.schema([(n, types[t]) for n, t in (f.split() for f in RESULT.split(", "))])
+    return rows.select("doc_id", "text").mapInArrow(read, RESULT)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
