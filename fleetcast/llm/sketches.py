@@ -46,7 +46,9 @@ def paragraph_digests(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarra
     # A paragraph starts with a text, a line, or behind a word whose hash says so.
     spaces = np.isin(data, [0x20, *range(0x09, 0x0E)])
     starts = ~spaces
-    starts[1:] &= spaces[:-1] | np.isin(np.arange(1, len(data)), offsets)
+    first_byte = np.zeros(len(data) + 1, bool)
+    first_byte[offsets] = True
+    starts[1:] &= spaces[:-1] | first_byte[1:-1]
     line = np.cumsum(data == 0x0A)[np.flatnonzero(starts)]
     cut = np.ones(len(words), bool)
     cut[1:] = (text[1:] != text[:-1]) | (line[1:] != line[:-1]) | (words[:-1] % _U(CUT_EVERY) == 0)
@@ -124,7 +126,7 @@ class Sketches:
                 break
             _, one = np.unique(d ^ mix64(p.astype(np.uint64)), return_index=True)
             found.append((p[one], d[one], s[one]))
-            look = np.unique(rest.add(d[one], p[one], -s[one]))
+            look = rest.add(d[one], p[one], -s[one]).ravel()
         left = (rest.counts != 0) | (rest.sums != 0) | (rest.checks != 0)
         stuck = np.bincount(owner[left], minlength=len(self.cells)) > 0
         p, d, s = (np.concatenate(x) for x in zip(*found))
