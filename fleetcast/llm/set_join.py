@@ -2,10 +2,10 @@
 
 1. Each text becomes the set of its distinct shingles, as 64-bit hashes. Equal sets are one from
    here on, so exact copies cost nothing more.
-2. Two sets that are similar enough share one of their few first shingles in any fixed order.
-   The order used has the rarest shingles first, within a fixed part of all hashes, so that
-   passages that many documents share come last. Sets that share a first shingle are in one
-   family; most sets are alone and done.
+2. All hashes are dealt over a few more parts than the number of shingles in which two similar sets of
+   about this size can differ. At least one part then holds the same shingles in both. A part has several
+   shingles, so passages that texts merely share seldom make a part equal, however large the corpus is. Sets
+   with an equal part are in one family; most sets are alone and done.
 3. A family is joined in memory, in the order of set sizes. Its index lists are read in the block
    of positions whose sizes can still match. A set's overlaps with all others are derived from
    those of a highly similar set, by reading the lists of the shingles in which the two
@@ -17,7 +17,9 @@ clusters grow together by connected components. The result is that of comparing
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +37,8 @@ SIMILARITY_PERCENT = 80
 BLOCK_SETS = 1_000
 BLOCK_TEXT_BYTES = 16 << 20
 
-# Marks in more than this part of the sampled sets are left out of the shuffle that counts the others.
-COMMON_PART = 1 / 100
-SAMPLED_PART = 1 / 64
-
+# Times that a set is dealt anew if it leaves too many parts empty.
+DEALS = 4
 
 def set_key(shingles: np.ndarray) -> tuple[int, int]:
     """128 bits that tell sets apart, whatever the order."""
@@ -46,61 +46,79 @@ def set_key(shingles: np.ndarray) -> tuple[int, int]:
     return int(a.sum(dtype=np.uint64).view(np.int64)), int(np.bitwise_xor.reduce(b).view(np.int64))
 
 
-def shingle_marks(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, key_a, key_b``, ``first`` (how many shingles come first), ``marks`` and their number
-    ``held``: half of the bits of the shingles below a fixed part of all hashes, twice the part that may differ, and of
-    at least ``first`` of them. Different shingles with one mark only make more sets candidates."""
-    part = np.uint64(min(2 ** 64 - 1, 2 * (100 - percent) * 2 ** 64 // 100))
+@cache
+def size_classes(percent: int) -> np.ndarray:
+    """For each class of set sizes its largest size, in how many shingles a set of the class and a similar one that isn't
+    smaller can differ, and the number of parts: so many more that some of the equal ones aren't empty."""
+    highest, differ, parts = [0], [0], [1]
+    while highest[-1] < 1 << 40:
+        least, most = highest[-1] + 1, max(highest[-1] + 1, highest[-1] * 5 // 4)
+        d = most * (100 - percent) // percent
+        k = d + 1
+        while d and k - d <= 1 + 1.5 * k * math.exp(-least / k) and k < 8 * most:
+            k += 1 + k // 20
+        highest.append(most)
+        differ.append(d)
+        parts.append(k)
+    return np.array([highest, differ, parts])
+
+
+def part_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit keys of the parts of each set that aren't empty, one set after the other, and their numbers. Two sets at least
+    ``percent`` % similar have a key in common."""
+    highest, differ, parts = size_classes(percent)
+    sizes = np.array([len(s) for s in sets])
+    # The smaller one of two similar sets decides on the class, so a set takes part in those of all sizes it can match.
+    least = np.searchsorted(highest, -(-percent * sizes // 100))
+    times = np.where(sizes > 0, np.searchsorted(highest, sizes) - least + 1, 0)
+    who = np.repeat(np.arange(len(sets)), times)
+    group = least[who] + np.arange(len(who)) - np.repeat(times.cumsum() - times, times)
+    owners, keys = [], []
+    for deal in range(DEALS):
+        if not len(who):
+            break
+        owner = np.repeat(np.arange(len(who)), sizes[who])
+        dealt = np.concatenate([sets[i] for i in who])
+        if deal:
+            dealt = mix64(dealt + np.uint64(deal))
+            dealt = dealt[np.lexsort((dealt, owner))]
+        part = (dealt >> np.uint64(32)) * parts[group].astype(np.uint64)[owner] >> np.uint64(32)
+        first = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])))
+        held = np.add.reduceat(mix64(dealt ^ np.uint64(0x5851F42D4C957F2D)), first)
+        place = part[first] + ((group[owner[first]] * DEALS + deal + 1).astype(np.uint64) << np.uint64(40))
+        owners.append(who[owner[first]])
+        keys.append(mix64(held + mix64(place)))
+        # With so many parts filled, not all equal ones can be empty.
+        again = np.bincount(owner[first], minlength=len(who)) <= differ[group]
+        who, group = who[again], group[again]
+    owners, keys = np.concatenate([*owners, who]), np.concatenate([*keys, group.astype(np.uint64)])
+    return keys[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(sets))
+
+
+def shingle_parts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id, n_shingles, key_a, key_b`` and the keys of the set's ``parts``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in text_blocks(batch.column(1)):
-                n, keys, first, marks = [], [], [], []
-                for s in shingle_sets(texts, words):
-                    n.append(len(s))
-                    keys.append(set_key(s))
-                    first.append(len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0)
-                    marks.append(s[:max(first[-1], int(np.searchsorted(s, part)))])
-                offsets = np.cumsum([0, *map(len, marks)], dtype=np.int32)
-                values = (np.concatenate(marks) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                sets = list(shingle_sets(texts, words))
+                keys = [set_key(s) for s in sets]
+                parts, held = part_keys(sets, percent)
+                offsets = np.append(0, held.cumsum()).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[at:at + len(texts)], pa.array(n, pa.int64()),
+                    [batch.column(0)[at:at + len(texts)], pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([a for a, _ in keys], pa.int64()), pa.array([b for _, b in keys], pa.int64()),
-                     pa.array(first, pa.int64()), pa.array(np.diff(offsets)),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-                    names=["doc_id", "n_shingles", "key_a", "key_b", "first", "held", "marks"])
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(parts.view(np.int64)))],
+                    names=["doc_id", "n_shingles", "key_a", "key_b", "parts"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "doc_id long, n_shingles long, key_a long, key_b long, first long, held int, marks array<int>")
-
-
-def common_marks(marks: DataFrame, n_sets: int) -> DataFrame:
-    """``mark, sets`` of the marks that a large part of all sets have, with the number of sampled sets that have them. As a
-    set has few marks, these are few however many sets there are."""
-    sampled = marks.filter(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < int(SAMPLED_PART * (1 << 20)))
-    least = max(8, int(COMMON_PART * SAMPLED_PART * n_sets))
-    return materialize(sampled.groupBy("mark").agg(F.count("*").alias("sets")).filter(F.col("sets") >= least), "common-marks")
+        read, "doc_id long, n_shingles long, key_a long, key_b long, parts array<long>")
 
 
 def families(sets: DataFrame) -> DataFrame:
-    """``doc_id, family`` of the different sets that share a first shingle with another one."""
-    marks = sets.select("doc_id", F.explode("marks").alias("mark"))
-    common = broadcast_if_small(common_marks(marks, sets.count()), 16)
-    # One shuffle by mark counts its sets and keeps the marks of several ones; the others come first in the order and
-    # match nothing. Common marks are known to be shared. They come last, whatever their exact numbers.
-    counted = (marks.join(common, "mark", "left_anti")
-               .withColumn("sets", F.count("*").over(Window.partitionBy("mark"))).filter("sets > 1"))
-    shared = counted.union(marks.join(common, "mark").select("doc_id", "mark", F.col("sets") + (1 << 40)))
-    # An id given to several texts keeps all of their shared marks.
-    own = sets.groupBy("doc_id").agg(F.count("*").alias("texts"), F.min(F.col("first") - F.col("held")).alias("less"))
-    rest = (shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("sets", "mark"))).alias("marks"))
-            .join(own, "doc_id")
-            .withColumn("room", F.expr("int(size(marks) + if(texts = 1, less, 0))")).filter("room > 0")
-            .select("doc_id", F.explode(F.slice("marks", F.lit(1), F.col("room"))).alias("m"))
-            .select("doc_id", "m.mark"))
-    rest = materialize(rest, "firsts")
-    hubs = rest.groupBy("mark").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    edges = rest.join(hubs, "mark").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    """``doc_id, family`` of the different sets that have a part in common with another one."""
+    hub = F.min("doc_id").over(Window.partitionBy("part"))
+    edges = (sets.select("doc_id", F.explode("parts").alias("part")).select(F.col("doc_id").alias("a"), hub.alias("b")))
     return connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
 
@@ -200,14 +218,14 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY
     fewer than ``words`` words have their whole sequence as one shingle. Null and empty texts
     are linked with nothing. Rows with a null id are components without an id.
     """
-    marks = materialize(shingle_marks(docs, words, percent), "marks")
+    sets = materialize(shingle_parts(docs, words, percent), "sets")
     key = ["n_shingles", "key_a", "key_b"]
-    groups = materialize(marks.filter("n_shingles > 0").groupBy(*key)
+    groups = materialize(sets.filter("n_shingles > 0").groupBy(*key)
                          .agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies")), "groups")
-    # Only one row of each set goes on. The others are few or many, but their marks are never shuffled to find them.
-    repeated = materialize(marks.select(*key, "doc_id").join(groups.filter("copies > 1"), key).filter("doc_id <> leader")
+    # Only one row of each set goes on. The others are few or many, but their parts are never shuffled to find them.
+    repeated = materialize(sets.select(*key, "doc_id").join(groups.filter("copies > 1"), key).filter("doc_id <> leader")
                            .select(*key, "doc_id").distinct(), "repeated")
-    leaders = marks.filter("n_shingles > 0 and doc_id is not null").join(
+    leaders = sets.filter("n_shingles > 0 and doc_id is not null").join(
         broadcast_if_small(repeated, 40), [*key, "doc_id"], "left_anti")
     family = materialize(families(leaders), "families")
     sizes = groups.select(F.col("leader").alias("doc_id"), "key_a", (F.col("n_shingles") * 8).alias("bytes"), "copies")
@@ -224,7 +242,7 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY
         by_set = by_set.withColumn("near", F.lit(0))
     by_set = by_set.select(*key, F.coalesce("component", "leader").alias("component_id"),
                            (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"))
-    return marks.select("doc_id", *key).join(by_set, key, "left").select("doc_id", "n_shingles", *added)
+    return sets.select("doc_id", *key).join(by_set, key, "left").select("doc_id", "n_shingles", *added)
 
 
 def drop_similar(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:

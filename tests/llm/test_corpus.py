@@ -69,6 +69,32 @@ def test_mix_meets_targets(odd_docs):
         {r.doc_id: r.copies for r in rows if r.copies})
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90, 100])
+def test_similar_sets_have_a_part_in_common(percent):
+    random = np.random.default_rng(5)
+    sets = []
+    for size in np.exp(random.uniform(0, 7, 400)).astype(int):
+        whole = random.integers(0, 2 ** 64, size, np.uint64)
+        differ = size * (100 - percent) // 100
+        gone = random.integers(0, differ + 1)
+        sets += [np.unique(whole), np.unique(np.append(whole[gone:], random.integers(0, 2 ** 64, differ - gone, np.uint64)))]
+    keys, held = set_join.part_keys(sets, percent)
+    keys = np.split(keys, held.cumsum()[:-1])
+    for a, b, of_a, of_b in zip(sets[::2], sets[1::2], keys[::2], keys[1::2]):
+        both = len(np.intersect1d(a, b))
+        if 100 * both >= percent * (len(a) + len(b) - both):
+            assert len(np.intersect1d(of_a, of_b))
+
+
+def test_texts_that_share_only_phrases_are_in_no_large_family(spark):
+    # Made-up texts of the same few phrases in different order: nearly every shingle is in many of them.
+    random = np.random.default_rng(6)
+    phrases = [" ".join(f"w{w}" for w in random.integers(0, 500, 8)) for _ in range(300)]
+    rows = [(i, " ".join(phrases[p] for p in random.permutation(300)[:40])) for i in range(400)]
+    sets = set_join.shingle_parts(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90)
+    assert all(r["count"] < 20 for r in set_join.families(sets).groupBy("family").count().collect())
+
+
 @pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
 def test_similar_texts_are_those_of_all_pairs(odd_docs, odd_rows, words, percent, monkeypatch):
     monkeypatch.setattr(set_join, "BLOCK_SETS", 6)  # so that families are cut into blocks
