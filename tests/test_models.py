@@ -80,6 +80,21 @@ def test_store_round_trip_and_partial_overwrite(spark):
     assert after.where("machine = 'Machine2'").count() == 3
 
 
+def test_split_takes_the_smallest_hashes_and_moves_no_row(spark):
+    # Made-up machines with 1 to 3,000 rows.
+    rows = spark.createDataFrame([(m, t, int(t % 7 == 0)) for m, n in enumerate([1, 2, 5, 300, 3000]) for t in range(1, n + 1)],
+                                 "machineid long, tick long, label int")
+    marked = training.with_split(rows)
+    assert "SortMergeJoin" not in marked._jdf.queryExecution().executedPlan().toString()
+    groups = {}
+    for r in marked.withColumn("h", F.xxhash64(F.lit(training.SEED), "machineid", "tick", "label")).collect():
+        groups.setdefault((r["machineid"], r["label"]), []).append((r["h"], r["tick"], r["is_train"]))
+    assert sum(map(len, groups.values())) == 3308
+    for group in groups.values():
+        first = math.ceil(len(group) * training.SHARE)
+        assert [g[2] for g in sorted(group)] == [i < first for i in range(len(group))]
+
+
 def test_stratified_split_counts_and_determinism(spark, sf001):
     training_set = jobs.training_table(spark, sf001)
     a = training.stratified_split(training_set).collect()
