@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcast import schemas
-from fleetcast.operators import booster, evaluation, scoring, training
+from fleetcast.operators import booster, evaluation, explanations, scoring, training
 from fleetcast.plans import jobs
 from fleetcast.sources import models
 
@@ -289,3 +289,14 @@ def test_retraining_promotes_only_better_models(spark, sf001, tmp_path):
         elif own:
             assert saved[own[0]] != [own]
     assert saved["Machine777"] == [stored[2]] and any(r.promoted for r in report.values())
+
+
+def test_features_are_built_once_for_all_steps_down_the_trees(spark, sf001, monkeypatch):
+    """Whatever descends the trees gets the variable that the features are bound to, not the array of their columns."""
+    given = []
+    for name in ("leaf_values", "leaves_reached"):
+        real = getattr(scoring, name)
+        monkeypatch.setattr(scoring, name, lambda x, trees, real=real: given.append(str(x)) or real(x, trees))
+    rows, nodes = jobs.build_training_set(spark, sf001), models.load_model_nodes(spark, f"{sf001}/model_nodes.parquet")
+    explanations.explain_alarms(rows, nodes)
+    assert given and not any("volt" in x for x in given)
