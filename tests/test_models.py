@@ -299,4 +299,5 @@ def test_features_are_built_once_for_all_steps_down_the_trees(spark, sf001, monk
         monkeypatch.setattr(scoring, name, lambda x, trees, real=real: given.append(str(x)) or real(x, trees))
     rows, nodes = jobs.build_training_set(spark, sf001), models.load_model_nodes(spark, f"{sf001}/model_nodes.parquet")
     explanations.explain_alarms(rows, nodes)
-    assert given and not any("volt" in x for x in given)
+    evaluation.error_by_tree_count(rows, nodes)
+    assert len(given) == 3 and not any("volt" in x for x in given)
