@@ -127,6 +127,18 @@ def test_booster_learns_separable_data():
                 assert n["leaf_value"] is not None
 
 
+def test_booster_counts_few_and_many_rows_alike(monkeypatch):
+    """Sums taken for all features at once give the same trees as those taken feature by feature."""
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.normal(size=(400, 4)), rng.integers(0, 3, 400), np.ones(400)])
+    y = (rng.random(400) < 0.2 + 0.6 * (x[:, 1] > 0.5)).astype(float)
+    found = []
+    for few in (0, 1000):
+        monkeypatch.setattr(booster, "FEW_ROWS", few)
+        found.append(booster.fit(x, y, rounds=3))
+    assert found[0] == found[1]
+
+
 def test_booster_single_class_predicts_that_class():
     x = np.random.default_rng(2).normal(size=(50, 36))
     nodes, errors = booster.fit(x, np.ones(50))
