@@ -149,6 +149,13 @@ def test_blocks_with_halos_equal_one_block(spark, sf001):
     assert one == many
 
 
+def test_carried_events_join_after_the_windows(spark):
+    """What earlier blocks hand on is not sorted with the rows."""
+    rows = [{"machineid": 1, "tick": t, "error1": int(t % 50 == 0)} for t in range(1, 301)]
+    plan = feat.event_counters(make_series(spark, rows), "training", block_rows=100)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Join") < plan.index("Window")
+
+
 def test_feature_vectors_keep_order_and_nulls(spark, odd):
     from fleetcast.plans import jobs
     rows = jobs.feature_vectors(spark, odd).join(
