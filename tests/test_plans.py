@@ -25,3 +25,11 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
     telemetry = [s for s in scans if "telemetry.parquet" in s]
     assert telemetry and all("volt" not in s for s in telemetry)
+
+
+def test_rolling_statistics_number_rows_without_flags(spark, sf001, monkeypatch):
+    numbered = []
+    real = feat.machine_series
+    monkeypatch.setattr(feat, "machine_series", lambda log: numbered.append(log.columns) or real(log))
+    jobs.rolling_sensor_stats(spark, sf001)
+    assert [sorted(c) for c in numbered] == [["datetime", "machineid", "pressure", "rotate", "vibration", "volt"]]
