@@ -33,3 +33,10 @@ def test_rolling_statistics_number_rows_without_flags(spark, sf001, monkeypatch)
     monkeypatch.setattr(feat, "machine_series", lambda log: numbered.append(log.columns) or real(log))
     jobs.rolling_sensor_stats(spark, sf001)
     assert [sorted(c) for c in numbered] == [["datetime", "machineid", "pressure", "rotate", "vibration", "volt"]]
+
+
+def test_alarm_timeline_writes_no_features(spark, sf001, monkeypatch):
+    written = []
+    monkeypatch.setattr(jobs, "materialize", lambda df, name: written.append(df.columns) or materialize(df, name))
+    jobs.fleet_alarm_timeline(spark, sf001)
+    assert written and not any("volt_mean12" in columns for columns in written)
