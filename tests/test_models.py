@@ -250,6 +250,35 @@ def test_fleet_model_beats_majority_on_held_out_rows(spark, sf001):
     assert errors < sum(1 for r in rows if r["label"] != majority)
 
 
+def test_fleet_trees_are_the_same_however_few_rows_a_task_holds(spark):
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.normal(size=(900, 4)), rng.integers(0, 3, (900, 32))]).astype(np.float32)
+    y = (rng.random(900) < 0.1 + 0.8 * ((x[:, 1] > 0.2) & (x[:, 20] > 0))).astype(int)
+    schema = "machineid long, tick long, " + ", ".join(f"{c} double" for c in schemas.FEATURES) + ", label int"
+    table = spark.createDataFrame([(i % 3, i, *map(float, r), int(label)) for i, (r, label) in enumerate(zip(x, y))], schema)
+    found = []
+    for task_rows in (10_000, 60):
+        nodes = {(r.tree, r.node): r for r in training.train_fleet_model(table, task_rows=task_rows).collect()}
+        assert {r.machine for r in nodes.values()} == {"fleet"} and {t for t, _ in nodes} == set(range(training.ROUNDS))
+
+        def paths(tree, node):
+            r = nodes[tree, node]
+            if r.feature is None:
+                return r.leaf_value, r.cover
+            return r.feature, r.threshold, r.gain, r.cover, paths(tree, r.left_id), paths(tree, r.right_id)
+
+        found.append([paths(t, 0) for t in range(training.ROUNDS)])
+    assert found[0] == found[1]
+
+
+def test_fleet_model_of_one_class_or_no_complete_row(spark):
+    schema = "machineid long, tick long, " + ", ".join(f"{c} double" for c in schemas.FEATURES) + ", label int"
+    whole, broken = [(1, t, *[float(t)] * 36, 0) for t in range(5)], [(1, 9, None, *[1.0] * 35, 1)]
+    nodes = training.train_fleet_model(spark.createDataFrame(whole + broken, schema)).collect()
+    assert [r.node for r in nodes] == [0] * training.ROUNDS and sum(r.leaf_value for r in nodes) < -100
+    assert training.train_fleet_model(spark.createDataFrame(broken, schema)).collect() == []
+
+
 def test_every_machine_gets_a_model(spark):
     """One class only, null features only, and both."""
     def rows(machine, labels, volt):
