@@ -40,6 +40,10 @@ BLOCK_TEXT_BYTES = 16 << 20
 # Times that a set is dealt anew if it leaves too many parts empty.
 DEALS = 4
 
+# The lowest bits of a part's key tell the size class and deal that it comes from.
+GROUP_BITS = 10
+
+
 def set_key(shingles: np.ndarray) -> tuple[int, int]:
     """128 bits that tell sets apart, whatever the order."""
     a, b = mix64(shingles ^ np.uint64(0x5851F42D4C957F2D)), mix64(shingles + np.uint64(0x14057B7EF767814F))
@@ -85,18 +89,29 @@ def part_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndar
         part = (dealt >> np.uint64(32)) * parts[group].astype(np.uint64)[owner] >> np.uint64(32)
         first = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])))
         held = np.add.reduceat(mix64(dealt ^ np.uint64(0x5851F42D4C957F2D)), first)
-        place = part[first] + ((group[owner[first]] * DEALS + deal + 1).astype(np.uint64) << np.uint64(40))
+        number = group * DEALS + deal + 1
+        place = part[first] + (number[owner[first]].astype(np.uint64) << np.uint64(40))
         owners.append(who[owner[first]])
-        keys.append(mix64(held + mix64(place)))
+        keys.append(mix64(held + mix64(place)) << np.uint64(GROUP_BITS) | number[owner[first]].astype(np.uint64))
         # With so many parts filled, not all equal ones can be empty.
         again = np.bincount(owner[first], minlength=len(who)) <= differ[group]
         who, group = who[again], group[again]
-    owners, keys = np.concatenate([*owners, who]), np.concatenate([*keys, group.astype(np.uint64)])
+    owners, keys = np.concatenate([*owners, who]), np.concatenate([*keys, group.astype(np.uint64) << np.uint64(GROUP_BITS)])
     return keys[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(sets))
 
 
+def equal_parts(keys: np.ndarray, held: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each set and group of its parts, how many of them a similar set has too: all but one for each shingle in which they
+    can differ. One value for each, with the group in its lowest bits, one set after the other, and their numbers."""
+    group = (keys & np.uint64((1 << GROUP_BITS) - 1)).astype(np.int64)
+    found, n = np.unique(np.repeat(np.arange(len(held)), held) << GROUP_BITS | group, return_counts=True)
+    group = found & (1 << GROUP_BITS) - 1
+    least = np.where(group > 0, np.maximum(1, n - size_classes(percent)[1][(group - 1) // DEALS]), 1)
+    return least << GROUP_BITS | group, np.bincount(found >> GROUP_BITS, minlength=len(held))
+
+
 def shingle_parts(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, key_a, key_b`` and the keys of the set's ``parts``."""
+    """``doc_id, n_shingles, key_a, key_b``, the keys of the set's ``parts`` and its ``equal_parts``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,21 +119,32 @@ def shingle_parts(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sets = list(shingle_sets(texts, words))
                 keys = [set_key(s) for s in sets]
                 parts, held = part_keys(sets, percent)
-                offsets = np.append(0, held.cumsum()).astype(np.int32)
+                equal, groups = equal_parts(parts, held, percent)
+                offsets, group_offsets = (np.append(0, n.cumsum()).astype(np.int32) for n in (held, groups))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[at:at + len(texts)], pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([a for a, _ in keys], pa.int64()), pa.array([b for _, b in keys], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(parts.view(np.int64)))],
-                    names=["doc_id", "n_shingles", "key_a", "key_b", "parts"])
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(parts.view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(group_offsets), pa.array(equal))],
+                    names=["doc_id", "n_shingles", "key_a", "key_b", "parts", "equal_parts"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "doc_id long, n_shingles long, key_a long, key_b long, parts array<long>")
+        read, "doc_id long, n_shingles long, key_a long, key_b long, parts array<long>, equal_parts array<long>")
 
 
 def families(sets: DataFrame) -> DataFrame:
-    """``doc_id, family`` of the different sets that have a part in common with another one."""
-    hub = F.min("doc_id").over(Window.partitionBy("part"))
-    edges = (sets.select("doc_id", F.explode("parts").alias("part")).select(F.col("doc_id").alias("a"), hub.alias("b")))
+    """``doc_id, family`` of the different sets that may be similar to another one."""
+    group = F.lit((1 << GROUP_BITS) - 1)
+    same_part, same_group = Window.partitionBy("part"), Window.partitionBy("doc_id", "group")
+    shared = (sets.select("doc_id", F.explode("parts").alias("part")).withColumn("n", F.count("*").over(same_part))
+              .where("n > 1").withColumn("group", F.col("part").bitwiseAND(group)))
+    equal = (sets.select("doc_id", F.explode("equal_parts").alias("least"))
+             .groupBy("doc_id", F.col("least").bitwiseAND(group).alias("group"))
+             .agg(F.min(F.shiftright("least", GROUP_BITS)).alias("least")))
+    # Of the parts that two similar sets have in common, the rarest one is never among those left out.
+    place = F.row_number().over(same_group.orderBy(F.desc("n"), F.desc("part")))
+    left = shared.join(equal, ["doc_id", "group"]).withColumn("place", place).where("place >= least")
+    edges = left.select(F.col("doc_id").alias("a"), F.min("doc_id").over(same_part).alias("b"))
     return connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
 

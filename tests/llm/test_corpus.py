@@ -95,6 +95,22 @@ def test_texts_that_share_only_phrases_are_in_no_large_family(spark):
     assert all(r["count"] < 20 for r in set_join.families(sets).groupBy("family").count().collect())
 
 
+def test_a_common_passage_makes_no_family(spark):
+    """Made-up texts that begin alike and differ otherwise, with a near copy of every tenth."""
+    rng = np.random.default_rng(8)
+    passage = [f"p{i}" for i in range(20)]
+    rows = []
+    for i in range(600):
+        words = passage + [f"w{w}" for w in rng.integers(0, 10**9, 180)]
+        rows.append((i, " ".join(words)))
+        if i % 10 == 0:
+            rows.append((1000 + i, " ".join([*words[:150], "changed", *words[151:]])))
+    sets = set_join.shingle_parts(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+    family = dict(set_join.families(sets).collect())
+    assert all(family[i] == family[1000 + i] for i in range(0, 600, 10))
+    assert max(Counter(family.values()).values()) < 60
+
+
 @pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
 def test_similar_texts_are_those_of_all_pairs(odd_docs, odd_rows, words, percent, monkeypatch):
     monkeypatch.setattr(set_join, "BLOCK_SETS", 6)  # so that families are cut into blocks
