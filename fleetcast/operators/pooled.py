@@ -9,6 +9,7 @@ log odds that the trees so far give. Each tree is grown in two steps:
    learner of the machines' own models.
 
 So a task never holds more than ``TASK_ROWS`` rows, and small nodes, by far the most, cost no job of their own.
+A node's cover is its number of rows.
 """
 
 from __future__ import annotations
@@ -123,7 +124,7 @@ def grow_top(rows: DataFrame, n: int, cuts: list[np.ndarray], usable: np.ndarray
     while large := [i for i, node in enumerate(top) if node["rows"] > task_rows and "cover" not in node]:
         for i, found in sorted(choose_splits(rows, top, large, usable).items()):
             node = top[i]
-            node["cover"] = found["H"]
+            node["cover"] = float(node["rows"])
             if found["gain"] is None or node["depth"] == max_depth:
                 node["leaf_value"] = -found["G"] / (found["H"] + LAM) * eta
                 continue
@@ -155,6 +156,7 @@ def grow_rest(rows: DataFrame, top: list[dict], cuts: list[np.ndarray], usable:
                                         max_depth=max_depth, lam=LAM, min_child=MIN_CHILD, eta=eta)
         for node in nodes:  # the first one takes its place in the upper part, the others get numbers that no other task gives
             node |= {c: node[c] * size + at for c in ("node", "left_id", "right_id") if node[c] is not None}
+            node["cover"] = float(node["rows"])
         grown = group.select(["bins", "label"]).append_column("margin", pa.array(margin + leaf))
         found = pa.Table.from_pylist(nodes, schema=NODE_FIELDS)
         return pa.concat_tables([grown, found], promote_options="default")

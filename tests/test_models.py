@@ -268,6 +268,7 @@ def test_fleet_trees_are_the_same_however_few_rows_a_task_holds(spark):
             return r.feature, r.threshold, r.gain, r.cover, paths(tree, r.left_id), paths(tree, r.right_id)
 
         found.append([paths(t, 0) for t in range(training.ROUNDS)])
+        assert all(nodes[t, 0].cover == 900 for t in range(training.ROUNDS))
     assert found[0] == found[1]
 
 
