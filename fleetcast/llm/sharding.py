@@ -9,9 +9,10 @@ differ by one at most.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +31,10 @@ def fisher_yates(n: int, seed: list[int]) -> np.ndarray:
     return order
 
 
-def write_shards(docs: DataFrame, shards: int, path: str, seed: int = 11,
-                 bucket_bytes: int = BUCKET_BYTES, id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
-    """Write ``docs`` as Parquet below ``path``, a folder per shard, and return the table.
+def assign_shards(docs: DataFrame, shards: int, seed: int = 11,
+                  bucket_bytes: int = BUCKET_BYTES, id_column: str = "doc_id",
+                  text_column: str = "text") -> DataFrame:
+    """Each row's place in random shards.
 
     Adds ``shard`` (from 0) and ``slot`` (place in the shard, from 0, without gaps); columns of
     these names are replaced. Rows are scattered by their id and text, so only fully repeated
@@ -48,23 +49,38 @@ def write_shards(docs: DataFrame, shards: int, path: str, seed: int = 11,
     scattered = scattered.withColumn("_bucket", F.pmod("_where", F.lit(buckets))).drop("_where")
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (scattered.groupBy("_bucket").agg(F.count("*").alias("n"))
-              .select("_bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start")))
-    names = docs.columns
-
-    def shuffle(bucket: pa.Table) -> pa.Table:
-        number, start = bucket["_bucket"][0].as_py(), bucket["_start"][0].as_py()
-        bucket = bucket.sort_by([(id_column, "ascending"), (text_column, "ascending")])
-        place = start + np.arange(len(bucket))
-        shard = place * shards // rows
-        first = -(-shard * rows // shards)
-        return (bucket.select(names).take(pa.array(fisher_yates(len(bucket), [seed, number])))
-                .append_column("shard", pa.array(shard, pa.int32()))
-                .append_column("slot", pa.array(place - first, pa.int64())))
-
-    schema = docs.withColumn("shard", F.lit(0)).withColumn("slot", F.lit(0).cast("long")).schema
-    (scattered.join(F.broadcast(starts), "_bucket").groupBy("_bucket").applyInArrow(shuffle, schema)
-     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
-    return docs.sparkSession.read.schema(schema).parquet(path)
+              .select("_bucket", F.struct("n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")).alias("_start")))
+
+    @F.pandas_udf("long")
+    def shuffled(columns: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        """The new place of each row in its bucket."""
+        held, places = None, None
+        for bucket, n, number in columns:
+            found = np.empty(len(bucket), np.int64)
+            for b, at in bucket.groupby(bucket).indices.items():
+                if b != held:
+                    held, places = b, np.argsort(fisher_yates(int(n.iloc[at[0]]), [seed, int(b)]))
+                found[at] = places[number.to_numpy()[at]]
+            yield pd.Series(found)
+
+    # Only numbers go through Python; the texts stay where Spark sorts and writes them.
+    in_bucket = Window.partitionBy("_bucket").orderBy(F.asc_nulls_last(id_column), F.asc_nulls_last(text_column))
+    return (scattered.join(F.broadcast(starts), "_bucket")
+            .withColumn("slot", F.row_number().over(in_bucket) - 1)
+            .withColumn("slot", F.col("_start.first") + shuffled("_bucket", "_start.n", "slot"))
+            .withColumn("shard", F.expr(f"int(slot * {shards} div {max(1, rows)})"))
+            .withColumn("slot", F.expr(f"slot - (shard * {rows}L + {shards - 1}) div {shards}"))
+            .select(*docs.columns, "shard", "slot"))
+
+
+def write_shards(docs: DataFrame, shards: int, path: str, seed: int = 11,
+                 bucket_bytes: int = BUCKET_BYTES, id_column: str = "doc_id",
+                 text_column: str = "text") -> DataFrame:
+    """Write ``docs`` as Parquet below ``path``, a folder per shard, and return the table, placed as by
+    :func:`assign_shards`."""
+    placed = assign_shards(docs, shards, seed, bucket_bytes, id_column, text_column)
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

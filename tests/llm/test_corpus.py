@@ -36,6 +36,12 @@ def test_shards_hold_every_row_once_and_differ_by_one(odd_docs, odd_rows, tmp_pa
     assert sorted(sharding.fisher_yates(50, [1])) == list(range(50))
 
 
+def test_shards_are_drawn_without_sending_texts_through_python(odd_docs, capsys):
+    sharding.assign_shards(odd_docs, 7).explain("formatted")
+    calls = [line for line in capsys.readouterr().out.splitlines() if "shuffled(" in line or "InArrow" in line]
+    assert calls and not any("text" in line or "InArrow" in line for line in calls)
+
+
 def test_exact_copies(odd_docs, odd_rows):
     groups = defaultdict(list)
     for r in odd_rows:
